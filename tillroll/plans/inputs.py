@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_transactions
+from tillroll.session import new_run_folder
 from tillroll.sources.readers import read_table, table_path
+from tillroll.sources.sinks import write_and_reread
 
 
 @dataclass
@@ -34,5 +36,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(inputs.raw, inputs.excluded_codes, inputs.country_aliases, inputs.calendar)
 
 
+def persisted_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines written once to a fresh folder of the shared checkpoint
+    location and read back, for jobs that scan them several times."""
+    return write_and_reread(clean_lines(spark, data_dir), new_run_folder(spark, "clean_lines"))
+
+
 def invoice_lines_path(data_dir: str) -> str:
     return table_path(data_dir, "invoice_lines")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import charts, cleaning, returns, sales
+from tillroll.operators import approx, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, stats, text
 from tillroll.operators.calendar import special_dates_by_calendar
-from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs
-from tillroll.session import new_run_folder
-from tillroll.sources.readers import read_transactions
-from tillroll.sources.sinks import write_and_reread, write_table
+from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
+from tillroll.session import new_run_folder, new_run_id, output_root
+from tillroll.sources.readers import read_columns, read_table, read_transactions
+from tillroll.sources.sinks import RUN_COLUMN, append_run_results, read_run, write_and_reread, write_table
 
 # --- sources and cleaning -------------------------------------------------
 
@@ -71,7 +71,7 @@ def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.numeric_summary(clean_lines(spark, data_dir))
+    return sales.numeric_summary(persisted_clean_lines(spark, data_dir))
 
 
 def customers_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.customer_spend_summary(clean_lines(spark, data_dir))
+    return sales.customer_spend_summary(persisted_clean_lines(spark, data_dir))
 
 
 def top_countries_by_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +145,11 @@ def return_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_summary(clean_lines(spark, data_dir))
+    return returns.return_summary(persisted_clean_lines(spark, data_dir))
 
 
 def return_summary_line_grain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_summary_line_grain(clean_lines(spark, data_dir))
+    return returns.return_summary_line_grain(persisted_clean_lines(spark, data_dir))
 
 
 def return_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def sales_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.invoice_histogram(clean_lines(spark, data_dir))
+    return charts.invoice_histogram(persisted_clean_lines(spark, data_dir))
 
 
 def weekday_time_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +193,173 @@ def weekday_time_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def special_date_yearly_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.special_date_yearly_mean(clean_lines(spark, data_dir))
+
+
+# --- tests, correlation and trend -----------------------------------------
+
+
+def kruskal_wallis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three Kruskal–Wallis tests, appended under a run id and read back."""
+    report = rank_tests.kruskal_wallis_report(persisted_clean_lines(spark, data_dir))
+    return _append_and_read(spark, report, "kruskal_wallis")
+
+
+def kruskal_events_value_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "events", ["event_type", "value"])
+    return stats.kruskal_wallis(events, "event_type", "value")
+
+
+def line_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = rank_tests.line_correlation(clean_lines(spark, data_dir))
+    return _append_and_read(spark, matrix, "line_correlation")
+
+
+def customer_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = clustering.customer_features(clean_lines(spark, data_dir))
+    return stats.correlation_matrix(features, clustering.FEATURE_COLUMNS)
+
+
+def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.daily_revenue(clean_lines(spark, data_dir))
+
+
+def daily_trend_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit = forecast.daily_trend_fit(clean_lines(spark, data_dir))
+    return _append_and_read(spark, fit, "daily_trend_fit")
+
+
+def trend_line_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.trend_line(persisted_clean_lines(spark, data_dir))
+
+
+def trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.trend_forecast(persisted_clean_lines(spark, data_dir))
+
+
+def trend_forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    errors = forecast.forecast_errors(persisted_clean_lines(spark, data_dir))
+    return _append_and_read(spark, errors, "trend_forecast")
+
+
+# --- classifier -----------------------------------------------------------
+
+
+def one_hot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.one_hot_features(clean_lines(spark, data_dir))
+
+
+def knn_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.knn_split(clean_lines(spark, data_dir))
+
+
+def _knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions written once to the run folder, so the metrics reuse them."""
+    folder = new_run_folder(spark, "knn_predictions")
+    return write_and_reread(knn.knn_classify(persisted_clean_lines(spark, data_dir)), folder)
+
+
+def knn_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _knn_predictions(spark, data_dir)
+
+
+def knn_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.accuracy(_knn_predictions(spark, data_dir))
+
+
+def knn_confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knn.confusion_matrix(_knn_predictions(spark, data_dir))
+
+
+def knn_time_of_day_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report; report and confusion matrix appended under one run id."""
+    pred = _knn_predictions(spark, data_dir)
+    run_id = new_run_id()
+    folder = f"{output_root(spark)}/reports"
+    append_run_results(knn.confusion_matrix(pred), f"{folder}/knn_confusion_matrix", run_id)
+    append_run_results(knn.classification_report(pred), f"{folder}/knn_report", run_id)
+    return read_run(spark, f"{folder}/knn_report", run_id).drop(RUN_COLUMN)
+
+
+# --- segmentation ---------------------------------------------------------
+
+
+def customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.customer_features(clean_lines(spark, data_dir))
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_folder(spark, "customer_points")
+    features = clustering.customer_features(persisted_clean_lines(spark, data_dir))
+    return write_and_reread(clustering.scaled_points(features), folder)
+
+
+def kmeans_elbow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.kmeans_elbow(_points(spark, data_dir))
+
+
+def kmeans_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, data_dir)
+    return clustering.kmeans_segments(points, clustering.kmeans_fit(points))
+
+
+def kmeans_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, data_dir)
+    return clustering.kmeans_centroids(points, clustering.kmeans_fit(points))
+
+
+def customer_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, data_dir)
+    centers = clustering.kmeans_fit(points)
+    segments = clustering.assign_nearest(points, clustering.SCALED_COLUMNS, centers)
+    return clustering.silhouette(segments, clustering.SCALED_COLUMNS)
+
+
+def _append_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    run_id = new_run_id()
+    path = f"{output_root(spark)}/reports/{name}"
+    append_run_results(df, path, run_id)
+    return read_run(spark, path, run_id).drop(RUN_COLUMN)
+
+
+# --- text -----------------------------------------------------------------
+
+
+def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the description column of the raw lines is read."""
+    return read_columns(spark, invoice_lines_path(data_dir), ["description"])
+
+
+def term_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.term_frequencies(_descriptions(spark, data_dir), "description")
+
+
+def description_term_cloud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.top_terms(text.term_frequencies(_descriptions(spark, data_dir), "description"))
+
+
+def document_term_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = read_table(spark, data_dir, "documents", ["text"])
+    return text.term_frequencies(documents, "text")
+
+
+def approx_frequent_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.frequent_terms(_descriptions(spark, data_dir), "description")
+
+
+# --- approximate aggregates -----------------------------------------------
+
+
+def approx_numeric_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_numeric_quantiles(clean_lines(spark, data_dir))
+
+
+def approx_customer_spend_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_spend_quantiles(clean_lines(spark, data_dir))
+
+
+def approx_customers_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customers_by_country(clean_lines(spark, data_dir))
+
+
+def approx_daily_invoice_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_invoice_counts(clean_lines(spark, data_dir))
