@@ -147,7 +147,10 @@ def clean_transactions(
     df = drop_columns(raw, ["description"])
     df = recode_values(df, "country", country_aliases)
     df = drop_missing(df, ["customer_id"])
-    df = dedup_first(df)
+    # Hash-partition on the deduplication keys straight after the scan: this
+    # is the one shuffle the keep-first window needs, and it lets the sort
+    # run in parallel even when the input is a single file.
+    df = dedup_first(df.repartition(*DEDUP_KEYS))
     df = exclude_values(df, "stock_code", excluded_codes)
     df = enrich(df, calendar, calendar_name)
     return df.select(*CLEAN_COLUMNS)

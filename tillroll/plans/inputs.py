@@ -24,9 +24,9 @@ def load_inputs(spark: SparkSession, data_dir: str) -> RetailInputs:
     """Raw invoice lines and the three lookup tables of ``data_dir``."""
     return RetailInputs(
         raw=read_table(spark, data_dir, "invoice_lines"),
-        excluded_codes=read_table(spark, data_dir, "excluded_codes"),
-        country_aliases=read_table(spark, data_dir, "country_aliases"),
-        calendar=read_table(spark, data_dir, "promo_calendar"),
+        excluded_codes=read_table(spark, data_dir, "excluded_codes", check=False),
+        country_aliases=read_table(spark, data_dir, "country_aliases", check=False),
+        calendar=read_table(spark, data_dir, "promo_calendar", check=False),
     )
 
 

@@ -54,22 +54,35 @@ def _check_parquet_schema(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_parquet_declared(
-    spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None
+    spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None, check: bool = True
 ) -> DataFrame:
     """Read Parquet with a declared schema, pruned to ``columns``.
 
-    The footer is checked against the declaration first, so a renamed or
-    retyped column fails the job rather than reading as nulls.
+    With ``check`` the footer is compared with the declaration first, so a
+    renamed or retyped column fails the job rather than reading as nulls.
     """
     wanted = list(columns) if columns is not None else schema.fieldNames()
-    _check_parquet_schema(spark, path, schema, wanted)
+    if check:
+        _check_parquet_schema(spark, path, schema, wanted)
     pruned = T.StructType([f for f in schema.fields if f.name in wanted])
     return spark.read.schema(pruned).parquet(path).select(*wanted)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, base_dir: str, name: str, columns: Sequence[str] | None = None, check: bool = True
+) -> DataFrame:
     """Read one of the known tables of a data folder with its declared schema."""
-    return read_parquet_declared(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], columns)
+    return read_parquet_declared(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], columns, check)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a single large file, say) so per-row work runs in parallel.
+    Inputs that are already split are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parse_timestamps(col: Column, formats: Sequence[str] = DEFAULT_TS_FORMATS) -> Column:
