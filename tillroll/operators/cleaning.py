@@ -64,7 +64,12 @@ def recode_values(
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] = ("customer_id",)) -> DataFrame:
-    return df.dropna(subset=list(subset))
+    """Drop rows with a null in any of ``subset``; written as plain
+    ``IS NOT NULL`` predicates so they reach the Parquet scan."""
+    cond = None
+    for c in subset:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.filter(cond)
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str] = DEDUP_KEYS, order_by: str = "row_id") -> DataFrame:

@@ -59,7 +59,9 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        # One writer per partition value unless a value is large, in which
+        # case adaptive execution splits it: few files, no skewed task.
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
