@@ -78,6 +78,8 @@ CASES = {
     "term_frequencies": (jobs.term_frequencies_job, text_sql.TERM_FREQUENCIES_SQL),
     "description_term_cloud": (jobs.description_term_cloud_job, text_sql.DESCRIPTION_TERM_CLOUD_SQL),
     "document_term_frequencies": (jobs.document_term_frequencies_job, text_sql.DOCUMENT_TERM_FREQUENCIES_SQL),
+    "monthly_sales_by_country": (jobs.monthly_sales_by_country_job, sales_sql.MONTHLY_SALES_BY_COUNTRY_SQL),
+    "return_rate_by_country": (jobs.return_rate_by_country_job, sales_sql.RETURN_RATE_BY_COUNTRY_SQL),
 }
 
 

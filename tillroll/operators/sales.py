@@ -225,3 +225,30 @@ def special_date_invoices(
     if calendar is not None:
         sales = tag_special_dates(sales, calendar, calendar_name)
     return sales.groupBy("special_date", "year").agg(F.countDistinct("invoice_no").alias("n_invoices"))
+
+
+def monthly_sales_by_country(clean: DataFrame) -> DataFrame:
+    """Sales lines, distinct invoices and revenue per (year, month, country)."""
+    return (
+        sales_lines(clean)
+        .groupBy("year", F.month("invoice_ts").alias("month"), "country")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.countDistinct("invoice_no").alias("n_invoices"),
+            F.sum("total").alias("revenue"),
+        )
+    )
+
+
+def return_rate_by_country(clean: DataFrame) -> DataFrame:
+    """Per country: sales and return lines and amounts, and the returned
+    amount as a share of the sales amount (null without sales)."""
+    is_sale = F.col("total") >= 0
+    per = clean.groupBy("country").agg(
+        F.sum(F.when(is_sale, 1).otherwise(0)).cast(T.LongType()).alias("n_sales_lines"),
+        F.sum(F.when(~is_sale, 1).otherwise(0)).cast(T.LongType()).alias("n_return_lines"),
+        F.coalesce(F.sum(F.when(is_sale, F.col("total"))), F.lit(0)).cast(T.DecimalType(32, 3)).alias("sales_amount"),
+        F.coalesce(F.sum(F.when(~is_sale, F.col("total"))), F.lit(0)).cast(T.DecimalType(32, 3)).alias("return_amount"),
+    )
+    share = F.try_divide(-F.col("return_amount").cast(T.DoubleType()), F.col("sales_amount").cast(T.DoubleType()))
+    return per.withColumn("return_share", F.when(F.col("sales_amount") > 0, share))

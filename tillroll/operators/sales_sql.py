@@ -136,3 +136,22 @@ SELECT CAST(position AS INTEGER) AS position, column_name, data_type,
        (SELECT CAST(COUNT(*) AS BIGINT) FROM clean_lines) AS n_rows, CAST(14 AS INTEGER) AS n_columns
 FROM cols
 """
+
+MONTHLY_SALES_BY_COUNTRY_SQL = CLEAN_LINES_CTE + """
+SELECT year, CAST(month(invoice_ts) AS INTEGER) AS month, country, CAST(COUNT(*) AS BIGINT) AS n_lines,
+       CAST(COUNT(DISTINCT invoice_no) AS BIGINT) AS n_invoices, CAST(SUM(total) AS DECIMAL(32,3)) AS revenue
+FROM sales GROUP BY year, month(invoice_ts), country
+"""
+
+RETURN_RATE_BY_COUNTRY_SQL = CLEAN_LINES_CTE + """,
+per AS (
+    SELECT country,
+           CAST(SUM(CASE WHEN total >= 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_sales_lines,
+           CAST(SUM(CASE WHEN total < 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_return_lines,
+           CAST(COALESCE(SUM(CASE WHEN total >= 0 THEN total END), 0) AS DECIMAL(32,3)) AS sales_amount,
+           CAST(COALESCE(SUM(CASE WHEN total < 0 THEN total END), 0) AS DECIMAL(32,3)) AS return_amount
+    FROM clean_lines GROUP BY country
+)
+SELECT *, CASE WHEN sales_amount > 0 THEN -CAST(return_amount AS DOUBLE) / CAST(sales_amount AS DOUBLE) END AS return_share
+FROM per
+"""

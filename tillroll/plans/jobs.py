@@ -363,3 +363,14 @@ def approx_customers_by_country_job(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_daily_invoice_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_invoice_counts(clean_lines(spark, data_dir))
+
+
+# --- further retail views -------------------------------------------------
+
+
+def monthly_sales_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_sales_by_country(clean_lines(spark, data_dir))
+
+
+def return_rate_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.return_rate_by_country(clean_lines(spark, data_dir))

@@ -113,12 +113,22 @@ class IncrementalRetailTables:
         touched = self.spark.read.parquet(self.path("clean_lines")).filter(F.col(DATE_COLUMN).isin(dates))
         self._refresh(touched, dates)
 
+    def _touched_dates(self, dates: list) -> DataFrame:
+        """The batch's dates as a small table (at most one row per calendar day)."""
+        return self.spark.createDataFrame([(d,) for d in dates], f"{DATE_COLUMN} date")
+
     def _refresh(self, touched: DataFrame, dates: list) -> None:
         sales = touched.filter(F.col("total") >= 0)
+        # A touched date that no longer has sales lines gets a zero-count
+        # marker row, so overwriting its partition removes the old figures.
+        marker_dates = F.broadcast(self._touched_dates(dates))
         if "daily_revenue" in self.outputs:
             daily = sales.groupBy(DATE_COLUMN).agg(
                 F.sum("total").alias("revenue"), F.countDistinct("invoice_no").alias("n_invoices")
             )
+            daily = marker_dates.join(daily, DATE_COLUMN, "left").select(
+                DATE_COLUMN, "revenue", F.coalesce("n_invoices", F.lit(0)).alias("n_invoices")
+            )
             _overwrite_partitions(daily, self.path("daily_revenue"), DATE_COLUMN)
         if "hourly_sales" in self.outputs:
             hourly = sales.groupBy(DATE_COLUMN, F.date_trunc("hour", "invoice_ts").alias("window_start")).agg(
@@ -126,7 +136,14 @@ class IncrementalRetailTables:
                 F.countDistinct("invoice_no").alias("n_invoices"),
                 F.sum("total").alias("revenue"),
             )
-            _overwrite_partitions(hourly, self.path("hourly_sales"), DATE_COLUMN)
+            emptied = marker_dates.join(hourly.select(DATE_COLUMN).distinct(), DATE_COLUMN, "left_anti").select(
+                DATE_COLUMN,
+                F.lit(None).cast(hourly.schema["window_start"].dataType).alias("window_start"),
+                F.lit(0).cast(T.LongType()).alias("n_lines"),
+                F.lit(0).cast(T.LongType()).alias("n_invoices"),
+                F.lit(None).cast(hourly.schema["revenue"].dataType).alias("revenue"),
+            )
+            _overwrite_partitions(hourly.unionByName(emptied), self.path("hourly_sales"), DATE_COLUMN)
         if "country_sales" in self.outputs:
             rollup = sales.groupBy(DATE_COLUMN, "country", "invoice_no").agg(F.sum("total").alias("revenue"))
             self._roll(rollup, "country_invoices")
@@ -167,12 +184,12 @@ class IncrementalRetailTables:
     # Result tables, in the column layout of their batch counterparts.
 
     def daily_revenue(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily_revenue")).select(
+        return self.spark.read.parquet(self.path("daily_revenue")).filter(F.col("n_invoices") > 0).select(
             DATE_COLUMN, F.col("revenue").cast(T.DecimalType(32, 3)).alias("revenue"), "n_invoices"
         )
 
     def hourly_sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("hourly_sales")).select(
+        return self.spark.read.parquet(self.path("hourly_sales")).filter(F.col("n_lines") > 0).select(
             F.col("window_start").cast(T.TimestampNTZType()).alias("window_start"),
             "n_lines",
             "n_invoices",
