@@ -78,10 +78,15 @@ def read_table(
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
     cores (a single large file, say) so per-row work runs in parallel.
-    Inputs that are already split are left alone."""
+
+    Rows are hashed together with their position in the scan, so even a
+    value repeated on a third of the rows is split evenly, and a retried
+    task sends every row to the same place (no sort is needed, unlike a
+    round-robin repartition).  Inputs that are already split are left alone.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()))
     return df
 
 
