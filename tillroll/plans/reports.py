@@ -119,7 +119,7 @@ def kmeans_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFram
     return _write_sections(spark, "segmentation", segmentation_sections(clean, spark))
 
 
-def append_run_results_demo(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines appended under a run id, then written again under the same
     run id as a rerun would; the run's partition holds one copy."""
     raw = read_transactions(spark, invoice_lines_path(data_dir))
