@@ -28,3 +28,11 @@ def test_top_customers_limits_before_the_final_sort(spark, sf0001):
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<row_id:bigint,invoice_no:string,stock_code:string,quantity:bigint" in plan
     assert "description" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_checkpoint_folder_is_the_sessions_own(spark):
+    from tillroll.session import ensure_checkpoint_dir
+
+    folder = ensure_checkpoint_dir(spark)
+    assert folder
+    assert ensure_checkpoint_dir(spark) == folder

@@ -36,8 +36,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that folder is
-    used as it is.  Only when the session has none (a test or a laptop) is a
-    fresh temporary folder created and set.
+    used as it is.  Only a local session without one (a test or a laptop)
+    gets a fresh temporary folder: on a cluster a machine-local folder would
+    not be seen by the executors, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
