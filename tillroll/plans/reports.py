@@ -9,8 +9,10 @@ returns a summary with one row per written section.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,23 @@ from tillroll.sources.readers import read_columns, read_transactions
 from tillroll.sources.sinks import RUN_COLUMN, append_run_results, read_run, write_and_reread
 
 SUMMARY_SCHEMA = "run_id string, section string, n_rows bigint, seconds double"
+# Sections written at once; each is its own chain of Spark jobs, and small
+# sections would otherwise leave most executors idle.
+CONCURRENT_SECTIONS = 4
+
+
+def once(build: Callable[[], object]) -> Callable[[], object]:
+    """``build`` run at most once, even when sections ask for it together."""
+    lock = threading.Lock()
+    result: list = []
+
+    def get():
+        with lock:
+            if not result:
+                result.append(build())
+        return result[0]
+
+    return get
 
 
 def report_root(spark: SparkSession) -> str:
@@ -31,13 +50,17 @@ def _write_sections(
     spark: SparkSession, report: str, sections: list[tuple[str, Callable[[], DataFrame]]], run_id: str | None = None
 ) -> DataFrame:
     run_id = run_id or new_run_id()
-    rows = []
-    for name, build in sections:
+
+    def write(section: tuple[str, Callable[[], DataFrame]]) -> tuple:
+        name, build = section
         start = time.time()
         path = f"{report_root(spark)}/{report}/{name}"
         append_run_results(build(), path, run_id)
         n = read_run(spark, path, run_id).count()
-        rows.append((run_id, name, n, time.time() - start))
+        return (run_id, name, n, time.time() - start)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
+        rows = list(pool.map(write, sections))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
@@ -94,12 +117,7 @@ def segmentation_sections(clean: DataFrame, spark: SparkSession) -> list[tuple[s
     points = write_and_reread(
         clustering.scaled_points(clustering.customer_features(clean)), new_run_folder(spark, "customer_points")
     )
-    state: dict = {}
-
-    def centers():
-        if "centers" not in state:
-            state["centers"] = clustering.kmeans_fit(points)
-        return state["centers"]
+    centers = once(lambda: clustering.kmeans_fit(points))
 
     def segments():
         return clustering.assign_nearest(points, clustering.SCALED_COLUMNS, centers())
@@ -143,12 +161,9 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("line_correlation", lambda: rank_tests.line_correlation(clean)),
         ("daily_trend_fit", lambda: forecast.daily_trend_fit(clean)),
     ]
-    predictions: dict = {}
-
-    def knn_predictions() -> DataFrame:
-        if "pred" not in predictions:
-            predictions["pred"] = write_and_reread(knn.knn_classify(clean), new_run_folder(spark, "knn_predictions"))
-        return predictions["pred"]
+    knn_predictions = once(
+        lambda: write_and_reread(knn.knn_classify(clean), new_run_folder(spark, "knn_predictions"))
+    )
 
     sections += [
         ("knn_report", lambda: knn.classification_report(knn_predictions())),
