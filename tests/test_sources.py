@@ -53,3 +53,21 @@ def test_rerun_replaces_its_own_rows(spark, tmp_path):
     sinks.append_run_results(df, path, "run-a")
     assert sinks.read_run(spark, path, "run-a").count() == 5
     assert sinks.read_run(spark, path, "run-b").count() == 2
+
+
+def test_concurrent_reruns_keep_other_runs(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    path = str(tmp_path / "results")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        runs = [f"run-{i}" for i in range(6)]
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(lambda r: sinks.append_run_results(spark.range(3), path, r), runs))
+        sinks.append_run_results(spark.range(3), path, "run-0")
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for r in runs:
+        assert sinks.read_run(spark, path, r).count() == 3

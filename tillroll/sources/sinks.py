@@ -35,13 +35,15 @@ def append_run_results(df: DataFrame, path: str, run_id: str, fmt: str = "parque
     stop leaves no partial copy behind and other runs stay untouched.
     """
     tagged = df.withColumn(RUN_COLUMN, F.lit(run_id).cast(T.StringType()))
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        tagged.write.mode("overwrite").format(fmt).partitionBy(RUN_COLUMN).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # A per-write option, not the session setting, so writers running at the
+    # same time cannot change each other's mode.
+    (
+        tagged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .partitionBy(RUN_COLUMN)
+        .save(path)
+    )
 
 
 def read_run(spark: SparkSession, path: str, run_id: str, fmt: str = "parquet") -> DataFrame:

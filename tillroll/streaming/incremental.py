@@ -55,15 +55,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One writer per partition value unless a value is large, in which
-        # case adaptive execution splits it: few files, no skewed task.
-        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # One writer per partition value unless a value is large, in which case
+    # adaptive execution splits it: few files, no skewed task.  Only the
+    # partitions present in ``df`` are replaced (a per-write option).
+    (
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
 
 
 def _replace_table(df: DataFrame, path: str) -> None:
