@@ -133,6 +133,28 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[heads], np.diff(np.append(heads, len(values)))
 
 
+class Tally:
+    """Counts of 64-bit values over the blocks of a task, handed on when there are many."""
+
+    def __init__(self, held: int = 1 << 21):
+        self.held, self.keys, self.counts = held, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray) -> None:
+        new, n = counted(values)
+        both = np.concatenate([self.keys, new])
+        counts = np.concatenate([self.counts, n])[np.argsort(both, kind="stable")]
+        self.keys, sizes = counted(both)
+        self.counts = np.add.reduceat(counts, np.cumsum(sizes) - sizes) if len(sizes) else counts
+
+    def full(self) -> bool:
+        return len(self.keys) > self.held
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        out = self.keys, self.counts
+        self.keys, self.counts = self.keys[:0], self.counts[:0]
+        return out
+
+
 def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All whole numbers of the ranges [first, last), and the range each belongs to."""
     sizes = np.maximum(last - first, 0)
