@@ -20,7 +20,7 @@ SPACE = "▁"
 #: Bytes of characters that have no piece stand in the lattice as these private-use characters.
 BYTE = 0xF0000
 #: Texts of a block share the lattices of their words.
-BLOCK = 16 << 20
+BLOCK = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

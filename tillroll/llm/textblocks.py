@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.session import new_run_folder
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 15
 
 #: A-Z become a-z; every other byte stays.  UTF-8 letters beyond ASCII have no byte below 0x80.
