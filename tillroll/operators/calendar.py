@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tillroll.functions.dates import NO_SPECIAL, special_date
@@ -86,20 +85,24 @@ def tag_special_dates(
 def special_dates_by_calendar(stamps: DataFrame, calendar: DataFrame, ts_col: str = "invoice_ts") -> DataFrame:
     """One row per (calendar, distinct timestamp) with its label.
 
-    Each calendar contributes one labelled column; the columns are then
-    unpivoted, so no timestamp is paired with the calendar table row by row.
+    All calendars are looked up in one join, on calendar and day; the exact
+    bounds and the priorities decide afterwards.
     """
-    names = [r["calendar"] for r in collect_bounded(calendar.select("calendar").distinct(), MAX_INLINE_ROWS) or []]
-    names = sorted(names)
     distinct_ts = stamps.select(ts_col).filter(F.col(ts_col).isNotNull()).distinct()
-    labelled = distinct_ts
-    for i, name in enumerate(names):
-        labelled = tag_special_dates(labelled, calendar, name, ts_col=ts_col, out_col=f"_label_{i}")
-    if not names:
-        return distinct_ts.select(
-            F.lit(None).cast(T.StringType()).alias("calendar"), ts_col, F.lit(None).cast(T.StringType()).alias("special_date")
-        ).limit(0)
-    stack_args = ", ".join(f"'{n}', `_label_{i}`" for i, n in enumerate(names))
-    return labelled.select(
-        F.col(ts_col), F.expr(f"stack({len(names)}, {stack_args}) AS (calendar, special_date)")
-    ).select("calendar", ts_col, "special_date")
+    names = calendar.filter("calendar is not null").agg(F.collect_set("calendar").alias("names"))
+    # One row meets the timestamps: every calendar has a row for each of them.
+    grid = distinct_ts.crossJoin(F.broadcast(names)).select(F.explode("names").alias("calendar"), ts_col)
+    last_instant = F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND")
+    periods = calendar.filter(F.col("start_ts") < F.col("end_ts")).select(
+        F.col("calendar").alias("_calendar"), "priority", "label", "start_ts", "end_ts",
+        F.explode(F.sequence(F.to_date("start_ts"), F.to_date(last_instant))).alias("_day"),
+    )
+    inside = (F.to_date(ts_col) == F.col("_day")) & (F.col(ts_col) >= F.col("start_ts")) & (F.col(ts_col) < F.col("end_ts"))
+    best = (
+        distinct_ts.join(periods, inside)
+        .groupBy(F.col("_calendar").alias("calendar"), ts_col)
+        .agg(F.min(F.struct("priority", "label")).alias("_best"))
+    )
+    return grid.join(best, ["calendar", ts_col], "left").select(
+        "calendar", ts_col, F.coalesce("_best.label", F.lit(NO_SPECIAL)).alias("special_date")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tillroll.functions.means import exact_mean
 from tillroll.operators.calendar import WHOLE_DAY_CALENDAR, tag_special_dates
 from tillroll.operators.cleaning import sales_lines
 from tillroll.operators.quantiles import exact_quantiles
@@ -144,7 +145,7 @@ def country_sales_stats(clean: DataFrame, exclude: Sequence[str] = (HOME_COUNTRY
     return sales.groupBy("country").agg(
         F.countDistinct("invoice_no").alias("n_invoices"),
         F.sum("total").alias("revenue"),
-        F.avg(F.col("total")).cast(T.DoubleType()).alias("avg_line_total"),
+        exact_mean("total").alias("avg_line_total"),
     )
 
 
@@ -170,7 +171,7 @@ def avg_line_by_weekday(clean: DataFrame) -> DataFrame:
     return (
         sales_lines(clean)
         .groupBy("day_name")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.avg("total").cast(T.DoubleType()).alias("avg_line_total"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), exact_mean("total").alias("avg_line_total"))
     )
 
 
