@@ -24,7 +24,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or a smaller place in the same
     document.  A window that overlaps its own first occurrence is not counted.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.trim(line)), lambda line: line != "")
     windows = (
         docs.select("doc_id", lines.alias("lines"))
         .filter(f"size(lines) >= {WINDOW}")

@@ -49,7 +49,7 @@ class Pieces:
         if not (self.scores % 1).any():
             # A model of merges has ranks for scores; by Zipf's law their logarithms stand for probabilities.
             self.scores = -np.log(2 - np.minimum(self.scores, 0))
-        known = {text for text in usable if len(text) == 1} - {SPACE}
+        known = {text for text in usable if len(text) == 1 and ord(text) < BYTE} - {SPACE}
         self.odd = re.compile(f"[^{re.escape(''.join(sorted(known)))}]")
         self.longest = max(map(len, usable))
         names = list(usable)
