@@ -91,3 +91,11 @@ def test_range_join_matches_inline_calendar(spark):
     inline = {r["row_id"]: r["special_date"] for r in tag_special_dates(lines, cal, "whole_day").collect()}
     joined = {r["row_id"]: r["special_date"] for r in tag_special_dates(lines, cal, "whole_day", max_inline=0).collect()}
     assert inline == joined
+
+
+def test_audit_of_a_line_repeated_very_often(spark):
+    raw = fixtures.raw_lines(spark)
+    copies = raw.filter("row_id = 1").crossJoin(spark.range(100_000)).drop("id")
+    audited = cleaning.cleaning_audit(raw.union(copies), fixtures.EXCLUDED, {"EIRE": "Ireland"})
+    counts = {r["reason"]: r["n_rows"] for r in cleaning.audit_counts(audited).collect()}
+    assert counts == {"null_customer": 1, "duplicate": 100_001, "excluded_code": 1, "kept": 11}

@@ -4,6 +4,7 @@ import pytest
 
 from tests.frames import assert_same_rows, duckdb_result
 from tillroll.operators import (
+    baskets_sql,
     charts_sql,
     cleaning_sql,
     forecast_sql,
@@ -79,6 +80,11 @@ CASES = {
     "description_term_cloud": (jobs.description_term_cloud_job, text_sql.DESCRIPTION_TERM_CLOUD_SQL),
     "document_term_frequencies": (jobs.document_term_frequencies_job, text_sql.DOCUMENT_TERM_FREQUENCIES_SQL),
     "monthly_sales_by_country": (jobs.monthly_sales_by_country_job, sales_sql.MONTHLY_SALES_BY_COUNTRY_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention_job, baskets_sql.COHORT_RETENTION_SQL),
+    "forecast_chart_data": (jobs.forecast_chart_data_job, forecast_sql.FORECAST_CHART_SQL),
+    "product_association_rules": (jobs.product_association_rules_job, baskets_sql.ASSOCIATION_RULES_SQL),
+    "product_sales_summary": (jobs.product_sales_summary_job, baskets_sql.PRODUCT_SALES_SQL),
+    "returns_matched_to_sales": (jobs.returns_matched_to_sales_job, baskets_sql.MATCHED_RETURNS_SQL),
     "return_rate_by_country": (jobs.return_rate_by_country_job, sales_sql.RETURN_RATE_BY_COUNTRY_SQL),
 }
 
@@ -89,7 +95,7 @@ def test_job_matches_reference_sql(spark, sf0001, name):
     assert_same_rows(job(spark, sf0001).toPandas(), duckdb_result(sql, sf0001))
 
 
-@pytest.mark.parametrize("name", ["clean_transactions", "top_customers", "return_summary", "numeric_summary"])
+@pytest.mark.parametrize("name", ["clean_transactions", "top_customers", "return_summary", "numeric_summary", "cleaning_audit", "product_sales_summary", "returns_matched_to_sales", "customer_cohort_retention"])
 def test_odd_tables(spark, data_root, name):
     """The copy with nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]

@@ -1,4 +1,4 @@
-"""Plan shape: filters reach the scan, one shuffle for cleaning, no Python on line paths."""
+"""Plan shape: filters reach the scan, one shuffle by key for cleaning, no Python on line paths."""
 
 from tillroll.operators import sales
 from tillroll.plans.inputs import clean_lines
@@ -19,7 +19,9 @@ def test_cleaning_pushes_filters_and_shuffles_once(spark, sf0001):
     pushed = plan.split("PushedFilters: [")[1].split("], ")[0]
     assert "IsNotNull(customer_id)" in pushed
     assert "Not(In(stock_code" in pushed
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning(invoice_no") == 1
+    # One line per key leaves each task: the limit stands below the shuffle by key.
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning(invoice_no")[1]
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 

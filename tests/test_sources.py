@@ -71,3 +71,27 @@ def test_concurrent_reruns_keep_other_runs(spark, tmp_path):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     for r in runs:
         assert sinks.read_run(spark, path, r).count() == 3
+
+
+def test_csv_lines_are_numbered_by_file_name_in_any_time_zone(spark, tmp_path):
+    """Made-up export: a small first file, a larger second one, and a clock time that London skips in spring."""
+    folder = tmp_path / "export"
+    folder.mkdir()
+    head = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    line = '{},A,"two\nlines",1,3/27/2011 1:15,1.0,1,France\n'
+    (folder / "2010.csv").write_text(head + line.format(0) + line.format(1))
+    (folder / "2011.csv").write_text(head + "".join(line.format(k) for k in range(2, 500)))
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        rows = readers.read_transactions(spark, str(folder), fmt="csv").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(rows) == 500 and all(r["row_id"] == int(r["invoice_no"]) for r in rows)
+    assert {(r["invoice_ts"].hour, r["invoice_ts"].minute, r["description"]) for r in rows} == {(1, 15, "two\nlines")}
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    texts = ["", None, " x ", 'a "b", c', "a\nb", "a\r\nb", "\\", "\\N", "#1", "É", '"', '""', "a\\\"b", "'", "\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(2, "id")
+    back = sinks.write_and_reread(df, str(tmp_path / "texts"), fmt="csv")
+    assert {r["id"]: r["text"] for r in back.collect()} == dict(enumerate(texts))

@@ -1,6 +1,6 @@
 """Cleaning and enrichment of raw invoice lines.
 
-The clean table is built in one lazy chain with a single shuffle (the
+The clean table is built in one lazy chain with a single shuffle by key (the
 keep-first deduplication).  Lookup tables are inlined when small, so the
 null-customer and excluded-code filters reach the Parquet scan as pushed
 filters; the code filter is on a deduplication key and so commutes with it.
@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from tillroll.functions import dates
 from tillroll.functions.lookups import MAX_INLINE_ROWS, collect_bounded
 from tillroll.operators.calendar import REFERENCE_CALENDAR, tag_special_dates
+from tillroll.sources.readers import spread
 from tillroll.sources.schemas import CLEAN_LINE_SCHEMA
 
 DEDUP_KEYS = ("invoice_no", "stock_code", "quantity", "invoice_ts")
@@ -140,6 +141,7 @@ def clean_transactions(
     country_aliases: DataFrame | Mapping[str, str],
     calendar: DataFrame,
     calendar_name: str = REFERENCE_CALENDAR,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Raw lines to clean, enriched lines.
 
@@ -147,18 +149,20 @@ def clean_transactions(
     without a customer, keep the first line per (invoice, stock code,
     quantity, timestamp) by ``row_id``, drop non-product codes; then add the
     derived columns.  Dropping null customers first decides which duplicate
-    survives.
+    survives.  ``keep`` names raw columns to carry along, such as the description.
     """
-    df = drop_columns(raw, ["description"])
+    df = drop_columns(raw, [c for c in ("description",) if c not in keep])
     df = recode_values(df, "country", country_aliases)
     df = drop_missing(df, ["customer_id"])
-    # Hash-partition on the deduplication keys straight after the scan: this
-    # is the one shuffle the keep-first window needs, and it lets the sort
-    # run in parallel even when the input is a single file.
-    df = dedup_first(df.repartition(*DEDUP_KEYS))
+    # The code is a deduplication key, so whole groups go; excluding them
+    # first leaves fewer lines to sort.
     df = exclude_values(df, "stock_code", excluded_codes)
+    # Each task keeps one line per key before the shuffle, so a line repeated
+    # on a third of the rows costs one row per task.  An input of few files is
+    # spread first, for those sorts to run side by side.
+    df = dedup_first(spread(df, raw))
     df = enrich(df, calendar, calendar_name)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *keep)
 
 
 def cleaning_audit(
@@ -174,9 +178,14 @@ def cleaning_audit(
     has_customer = F.col("customer_id").isNotNull()
     # Lines without a customer are ranked apart from the rest, so they never
     # decide which line with a customer survives.
-    ranked = df.withColumn("_has_customer", has_customer).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*DEDUP_KEYS, "_has_customer").orderBy(F.col("row_id").asc()))
-    )
+    # The first line of each key comes from an aggregate that starts in every
+    # task, and the join splits a key with very many copies.  The position in
+    # the scan tells exact copies apart.
+    numbered = df.withColumns({"_has_customer": has_customer, "_place": F.struct("row_id", F.monotonically_increasing_id().alias("at"))})
+    keys = [*DEDUP_KEYS, "_has_customer"]
+    firsts = numbered.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min("_place").alias("_first"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    ranked = numbered.join(firsts, same_key, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     if isinstance(excluded_codes, DataFrame):
         rows = collect_bounded(excluded_codes.select("stock_code").distinct())
         if rows is None:
@@ -191,11 +200,11 @@ def cleaning_audit(
         is_excluded = F.col("stock_code").isin(list(excluded_codes)) if excluded_codes else F.lit(False)
     reason = (
         F.when(~has_customer, "null_customer")
-        .when(F.col("_rn") > 1, "duplicate")
+        .when(F.col("_place") != F.col("_first"), "duplicate")
         .when(F.coalesce(is_excluded, F.lit(False)), "excluded_code")
         .otherwise("kept")
     )
-    return ranked.withColumn("reason", reason).drop("_rn", "_has_customer", "_excluded")
+    return ranked.withColumn("reason", reason).drop("_place", "_first", "_has_customer", "_excluded")
 
 
 def audit_counts(audited: DataFrame) -> DataFrame:

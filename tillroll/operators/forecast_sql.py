@@ -53,3 +53,9 @@ SELECT CAST(z.n - z.n_test AS BIGINT) AS n_train, z.n_test,
        SQRT((SELECT AVG(error * error) FROM predictions)) AS rmse
 FROM sized z, fit t
 """
+
+FORECAST_CHART_SQL = _SPLIT + """
+SELECT f.invoice_date, f.day_index, f.revenue, f.is_test,
+       CASE WHEN t.n_train >= 2 THEN t.intercept + t.slope * f.day_index END AS trend
+FROM flagged f, fit t
+"""

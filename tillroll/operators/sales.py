@@ -19,6 +19,7 @@ from tillroll.operators.calendar import WHOLE_DAY_CALENDAR, tag_special_dates
 from tillroll.operators.cleaning import sales_lines
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import top_n, top_n_with_others
+from tillroll.session import checkpointed
 
 HOME_COUNTRY = "United Kingdom"
 SUMMARY_COLUMNS = ("quantity", "unit_price", "total")
@@ -48,6 +49,7 @@ def numeric_summary(clean: DataFrame, cols: Sequence[str] = SUMMARY_COLUMNS) ->
     """Count, mean, sample deviation, min, quartiles and max per column, over
     every clean line (returns included)."""
     spark = clean.sparkSession
+    clean = checkpointed(clean.select(*cols))
     moments = clean.agg(
         *[
             agg
@@ -128,7 +130,7 @@ def top_customers(clean: DataFrame, n: int = 10) -> DataFrame:
 def customer_spend_summary(clean: DataFrame) -> DataFrame:
     """Count, mean and exact quartiles of gross sales per customer."""
     spark = clean.sparkSession
-    sums = customer_sales(clean).select(F.col("total_sales").cast(T.DoubleType()).alias("s"))
+    sums = checkpointed(customer_sales(clean).select(F.col("total_sales").cast(T.DoubleType()).alias("s")))
     head = sums.agg(F.count("s").alias("n"), F.avg("s").alias("mean")).first()
     q = exact_quantiles(sums, ["s"], (0.25, 0.75))["s"]
     return spark.createDataFrame(

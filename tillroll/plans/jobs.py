@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, stats, text
+from tillroll.operators import approx, baskets, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, stats, text
 from tillroll.operators.calendar import special_dates_by_calendar
 from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
@@ -71,7 +71,7 @@ def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.numeric_summary(persisted_clean_lines(spark, data_dir))
+    return sales.numeric_summary(clean_lines(spark, data_dir))
 
 
 def customers_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.customer_spend_summary(persisted_clean_lines(spark, data_dir))
+    return sales.customer_spend_summary(clean_lines(spark, data_dir))
 
 
 def top_countries_by_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +145,11 @@ def return_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_summary(persisted_clean_lines(spark, data_dir))
+    return returns.return_summary(clean_lines(spark, data_dir))
 
 
 def return_summary_line_grain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.return_summary_line_grain(persisted_clean_lines(spark, data_dir))
+    return returns.return_summary_line_grain(clean_lines(spark, data_dir))
 
 
 def return_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def sales_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.invoice_histogram(persisted_clean_lines(spark, data_dir))
+    return charts.invoice_histogram(clean_lines(spark, data_dir))
 
 
 def weekday_time_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def special_date_yearly_mean_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def kruskal_wallis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three Kruskal–Wallis tests, appended under a run id and read back."""
-    report = rank_tests.kruskal_wallis_report(persisted_clean_lines(spark, data_dir))
+    report = rank_tests.kruskal_wallis_report(clean_lines(spark, data_dir))
     return _append_and_read(spark, report, "kruskal_wallis")
 
 
@@ -229,15 +229,15 @@ def daily_trend_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_line_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.trend_line(persisted_clean_lines(spark, data_dir))
+    return forecast.trend_line(clean_lines(spark, data_dir))
 
 
 def trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.trend_forecast(persisted_clean_lines(spark, data_dir))
+    return forecast.trend_forecast(clean_lines(spark, data_dir))
 
 
 def trend_forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    errors = forecast.forecast_errors(persisted_clean_lines(spark, data_dir))
+    errors = forecast.forecast_errors(clean_lines(spark, data_dir))
     return _append_and_read(spark, errors, "trend_forecast")
 
 
@@ -289,7 +289,7 @@ def customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "customer_points")
-    features = clustering.customer_features(persisted_clean_lines(spark, data_dir))
+    features = clustering.customer_features(clean_lines(spark, data_dir))
     return write_and_reread(clustering.scaled_points(features), folder)
 
 
@@ -374,3 +374,40 @@ def monthly_sales_by_country_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def return_rate_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.return_rate_by_country(clean_lines(spark, data_dir))
+
+
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.cohort_retention(clean_lines(spark, data_dir))
+
+
+def forecast_chart_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_chart(clean_lines(spark, data_dir))
+
+
+def product_association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(clean_lines(spark, data_dir))
+
+
+def product_sales_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, data_dir)
+    lines = cleaning.clean_transactions(
+        inputs.raw, inputs.excluded_codes, inputs.country_aliases, inputs.calendar, keep=["description"]
+    )
+    return baskets.product_sales(lines)
+
+
+def returns_matched_to_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.match_returns(clean_lines(spark, data_dir))
+
+
+def clean_export_job(spark: SparkSession, export_path: str, data_dir: str, **csv_options) -> DataFrame:
+    """Clean lines of a raw CSV export, written as CSV and read back with their types.
+
+    ``export_path`` is a file or a folder of files that follow one another by
+    name; the lookup tables come from ``data_dir``.  ``csv_options`` are those
+    of ``read_transactions_csv``.
+    """
+    raw = read_transactions(spark, export_path, "csv", **csv_options)
+    lookups = load_inputs(spark, data_dir)
+    clean = cleaning.clean_transactions(raw, lookups.excluded_codes, lookups.country_aliases, lookups.calendar)
+    return write_and_reread(clean, new_run_folder(spark, "clean_export"), fmt="csv")

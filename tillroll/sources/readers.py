@@ -12,9 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tillroll.sources.schemas import RAW_LINE_SCHEMA, TABLE_SCHEMAS
 
+# What the CSV parser puts for a field without text or quotes, to tell it from
+# quoted empty text; no real text looks like this.
+UNQUOTED_EMPTY = "\u0001null\u0001"
+
 # CSV headers of the raw export and the column each one becomes.
 CSV_HEADER_NAMES = {
     "InvoiceNo": "invoice_no",
@@ -27,8 +32,8 @@ CSV_HEADER_NAMES = {
     "Country": "country",
 }
 
-# Timestamp layouts of the export; both day-first-free US forms occur.
-DEFAULT_TS_FORMATS = ("M/d/yyyy H:mm", "M/d/yy H:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm")
+# Timestamp layouts of the export besides 2011-01-31 08:26 with or without seconds.
+DEFAULT_TS_FORMATS = ("M/d/yyyy H:mm", "M/d/yy H:mm")
 
 
 class SchemaMismatch(ValueError):
@@ -75,31 +80,49 @@ def read_table(
     return read_parquet_declared(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], columns, check)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
     cores (a single large file, say) so per-row work runs in parallel.
 
     Rows are hashed together with their position in the scan, so even a
     value repeated on a third of the rows is split evenly, and a retried
     task sends every row to the same place (no sort is needed, unlike a
-    round-robin repartition).  Inputs that are already split are left alone.
+    round-robin repartition).  Inputs that are already split are left alone;
+    ``scan`` is the input to look at when ``df`` has had work done on it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() < cores:
         return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()))
     return df
 
 
 def parse_timestamps(col: Column, formats: Sequence[str] = DEFAULT_TS_FORMATS) -> Column:
     """Text to ``timestamp_ntz`` trying each layout in turn; text that fits
-    none of them raises instead of becoming null."""
-    parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
-    parsed = parsed.cast(T.TimestampNTZType())
+    none of them raises instead of becoming null.  The session's time zone
+    plays no part: a clock time that it skips in spring stays as written."""
+    iso = F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}"), col.try_cast(T.TimestampNTZType()))
+    as_utc = F.coalesce(*[F.try_to_timestamp(F.concat(col, F.lit(" +00:00")), F.lit(f"{fmt} xxx")) for fmt in formats])
+    seconds = F.unix_micros(as_utc).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    parsed = F.coalesce(iso, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()) + since_epoch)
     return F.when(col.isNull(), F.lit(None).cast(T.TimestampNTZType())).otherwise(
         F.coalesce(parsed, F.raise_error(F.concat(F.lit("unparseable timestamp: "), col)).cast(T.TimestampNTZType()))
     )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``_position``, their place in all files in the order of their names.
+
+    The scan numbers the lines of a file without gaps; a table of one row per
+    file says how many lines the files before it hold.
+    """
+    numbered = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    files = numbered.groupBy("_file").agg(F.min("_at").alias("_head"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_head")).alias("_shift"))
+    return numbered.join(files, "_file").withColumn("_position", F.col("_at") + F.col("_shift"))
+
+
 def read_transactions_csv(
     spark: SparkSession,
     path: str,
@@ -110,9 +133,11 @@ def read_transactions_csv(
     """Read the raw CSV export (Latin-1, header row) into raw lines.
 
     Text columns are read as declared text and converted with explicit casts
-    that raise on bad input.  ``row_id`` is the line's position in the file:
-    taken from a leading id column when the export has one, else from the
-    file order at the scan.
+    that raise on bad input.  ``row_id`` is taken from a leading id column when
+    the export has one; else it is the line's position, from 0, in all files
+    in the order of their names.  Quoted text may hold line breaks, so a file
+    is read by one task; split a large export into several files.  Unquoted
+    empty fields are null; ``null_tokens`` are further texts that mean null.
     """
     header = spark.read.option("header", True).option("encoding", encoding).csv(path).columns
     text_schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
@@ -121,6 +146,9 @@ def read_transactions_csv(
         .option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("emptyValue", "")
+        .option("nullValue", UNQUOTED_EMPTY)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -128,7 +156,8 @@ def read_transactions_csv(
     if id_col is not None:
         row_id = F.col(f"`{id_col}`").cast(T.LongType())
     else:
-        row_id = F.monotonically_increasing_id()
+        raw = _numbered(raw)
+        row_id = F.col("_position")
 
     def text(name: str) -> Column:
         c = F.col(name)

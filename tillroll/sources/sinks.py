@@ -6,23 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.readers import UNQUOTED_EMPTY
+
 RUN_COLUMN = "run_id"
 
+# CSV that keeps white space, quotes, line breaks, and empty text apart from null.
+CSV_TEXT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing what is there."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+        writer = writer.options(**CSV_TEXT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def write_and_reread(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Persist ``df`` as Parquet and read it back with the same columns and types."""
-    write_table(df, path, "parquet", partition_by)
+def write_and_reread(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Persist ``df`` as Parquet or CSV and read it back with the same columns and types."""
+    write_table(df, path, fmt, partition_by)
     schema = df.schema
+    if fmt == "csv":
+        options = CSV_TEXT | {"emptyValue": "", "nullValue": UNQUOTED_EMPTY, "multiLine": True, "mode": "FAILFAST"}
+        return df.sparkSession.read.schema(schema).options(**options).csv(path)
     back = df.sparkSession.read.schema(schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
