@@ -2,49 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.textblocks import stored
 
+#: Links that a task joins at once; their forest is handed on before more are read.
+HELD_LINKS = 1 << 21
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each id that has a link.
 
-    ``links`` has columns ``a`` and ``b``; direction, repeats and self-links
-    don't matter.  Returns ``id`` and ``component`` for every id in a link.
+    ``links`` has columns ``a`` and ``b`` (whole numbers); direction, repeats
+    and self-links don't matter.  Returns ``id`` and ``component`` for every id
+    in a link.
 
-    Two steps alternate until nothing changes: every node hands its larger
-    neighbours to its smallest neighbour, then its smaller ones.  The links
-    stay about as many as they were, every step is an aggregate and a join on
-    one column, and what each round found is written to the shared folder.
+    Each round has two steps.  Every task joins the links it reads and hands on
+    one link per id, to the smallest id found.  Then each id's links from all
+    tasks meet, at most one for each task however many links the id had, and
+    lead to the smallest of them.  A round is one shuffle, and what it found is
+    written to the shared folder.  It ends when a round changes nothing.
     """
-    edges = _directed(links)
+    edges = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b"))
     before = None
     while True:
-        # Larger neighbours go to the smallest of all neighbours and the node itself.
-        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select(F.col("b"), F.col("a")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = _directed(both.filter("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
-        # Then smaller neighbours, and the node itself, go to the smallest of them.
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        moved = edges.join(least, "a")
-        edges = stored(
-            _directed(moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))),
-            "links",
-        )
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        ends = edges.mapInArrow(_forests, "a long, b long").groupBy("a").agg(F.collect_set("b").alias("ends"))
+        least = F.array_min("ends")
+        # The id itself goes to the smallest end, and so does every other end.
+        sources = F.concat(F.array("a"), F.filter("ends", lambda end: end != least))
+        edges = stored(ends.select(F.explode(sources).alias("a"), least.alias("b")), "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         before = now
 
 
-def _directed(links: DataFrame) -> DataFrame:
-    """Each link once, from the larger to the smaller id."""
-    return (
-        links.filter("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each id to the smallest one it reaches by the links held, itself included."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(2)]))
+        if sum(x.shape[1] for x in held) > HELD_LINKS:
+            yield _forest(np.concatenate(held, axis=1))
+            held = []
+    if held:
+        yield _forest(np.concatenate(held, axis=1))
+
+
+def _forest(links: np.ndarray) -> pa.RecordBatch:
+    ids, places = np.unique(links, return_inverse=True)
+    a, b = places.reshape(2, -1)
+    root = np.arange(len(ids))
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root])], names=["a", "b"])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
