@@ -4,10 +4,13 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from tests import fixtures
 from tests.frames import assert_same_rows
 from tillroll.operators import returns, sales
-from tillroll.plans.inputs import clean_lines, load_inputs
+from tillroll.plans.inputs import RetailInputs, clean_lines, load_inputs
 from tillroll.streaming.incremental import IncrementalRetailTables, run_stream
 
 
@@ -46,9 +49,13 @@ def test_stream_in_batches_with_a_restart(spark, sf0001, tmp_path):
     assert_same_rows(tables.clean_table().toPandas(), clean.toPandas())
     assert_same_rows(tables.top_customers().toPandas(), sales.top_customers(clean).toPandas())
     assert_same_rows(tables.return_groups().toPandas(), returns.return_groups(clean).toPandas())
-    daily = sales.daily_invoice_counts(clean).toPandas()
-    got = tables.daily_revenue().toPandas()
-    assert sorted(got["n_invoices"]) == sorted(daily["n_invoices"])
+    sold = clean.filter("total >= 0")
+    figures = [F.sum("total").cast("decimal(32,3)").alias("revenue"), F.countDistinct("invoice_no").alias("n_invoices")]
+    daily = sold.groupBy(F.to_date("invoice_ts").alias("invoice_date")).agg(*figures)
+    assert_same_rows(tables.daily_revenue().toPandas(), daily.toPandas())
+    hour = F.date_trunc("hour", "invoice_ts").cast("timestamp_ntz").alias("window_start")
+    hourly = sold.groupBy(hour).agg(F.count("*").alias("n_lines"), *reversed(figures))
+    assert_same_rows(tables.hourly_sales().toPandas(), hourly.toPandas())
 
 
 def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
@@ -61,3 +68,29 @@ def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     tables.process_batch(batch, 0)
     assert_same_rows(tables.clean_table().toPandas(), first)
     assert_same_rows(tables.country_sales().toPandas(), first_country)
+
+
+def test_a_late_line_empties_a_date_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
+    """Made-up lines: a return and a sale, each then replaced by a line with a smaller row_id and the opposite sign."""
+    inputs = RetailInputs(None, fixtures.excluded_codes(spark), fixtures.country_aliases(spark), fixtures.calendar(spark))
+    tables = IncrementalRetailTables(spark, inputs, str(tmp_path / "tables"))
+    first = [(10, "1", "A", "x", -5, "2011-03-01 10:00", "1.00", 1, "France"), (11, "2", "A", "x", 5, "2011-03-02 10:00", "1.00", 2, "Spain")]
+    late = [(1, "1", "A", "x", -5, "2011-03-01 10:00", "0.00", 1, "France"), (2, "2", "A", "x", 5, "2011-03-02 10:00", "-1.00", 2, "Spain")]
+    tables.process_batch(fixtures.raw_lines(spark, first), 0)
+    assert [r["country"] for r in tables.country_sales().collect()] == ["Spain"]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            tables.process_batch(fixtures.raw_lines(spark, late), 1)
+    assert [r["country"] for r in tables.country_sales().collect()] == ["Spain"]
+    for _ in range(2):  # the second time as after a stop between publishing and the stream's own commit
+        tables.process_batch(fixtures.raw_lines(spark, late), 1)
+        assert [(r["country"], r["n_invoices"]) for r in tables.country_sales().collect()] == [("France", 1)]
+        assert [(r["customer_id"], r["total"]) for r in tables.return_groups().collect()] == [(2, -5)]
+        assert [r["customer_id"] for r in tables.top_customers().collect()] == [1]
+        assert [r["invoice_date"].day for r in tables.daily_revenue().collect()] == [1]
+        assert [r["window_start"].day for r in tables.hourly_sales().collect()] == [1]

@@ -8,45 +8,49 @@ handled by a ``foreachBatch`` sink:
 
 1. The row-local rules (alias recoding, null customers, excluded codes,
    derived columns) run on the batch, and the batch is deduplicated.
-2. The clean table is partitioned by invoice date.  Every deduplication key
-   contains the timestamp, so a key never leaves its date: the batch's dates
-   are read back, merged with the batch (smallest ``row_id`` wins) and
-   written over those date partitions only.
-3. Each running output is recomputed from the clean table for the touched
-   dates (date-keyed outputs overwrite those date partitions; per-date
-   rollups feed the country, customer and return outputs, which are
-   re-aggregated from the rollups).
-
-Every step is recomputed from the clean table, which itself only grows by
-an idempotent merge, so replaying a micro-batch after a stop gives the same
-tables: nothing is lost or counted twice.  Stream progress lives in the
-query's checkpoint folder.
+2. Every deduplication key contains the timestamp, so a key never leaves its
+   date: the batch's dates are read back and merged with the batch (smallest
+   ``row_id`` wins).
+3. The running outputs are computed anew for those dates; the country, return
+   and customer outputs are summed from their figures per date.
+
+Nothing is written over.  A batch writes its dates to folders of a new version
+and then publishes, in one rename, the list of which version holds each date
+of each table.  Readers see the state before or after a batch, never between;
+a date that lost its last row drops out of the list.  After a stop the batch
+runs again from the published state, so nothing is lost or counted twice.
+Replaced versions stay on disk until the folder's owner removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.cleaning import CLEAN_COLUMNS, dedup_first, drop_missing, enrich, exclude_values, recode_values
+from tillroll.operators.cleaning import (
+    CLEAN_COLUMNS,
+    dedup_first,
+    drop_missing,
+    enrich,
+    exclude_values,
+    recode_values,
+    return_lines,
+    sales_lines,
+)
 from tillroll.operators.ranking import top_n
 from tillroll.plans.inputs import RetailInputs
+from tillroll.session import checkpointed
 from tillroll.sources.schemas import RAW_LINE_SCHEMA
 
 DATE_COLUMN = "invoice_date"
 OUTPUTS = ("daily_revenue", "hourly_sales", "country_sales", "return_groups", "top_customers")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,23 +58,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    # One writer per partition value unless a value is large, in which case
-    # adaptive execution splits it: few files, no skewed task.  Only the
-    # partitions present in ``df`` are replaced (a per-write option).
-    (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def _replace_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def clean_batch(batch: DataFrame, inputs: RetailInputs) -> DataFrame:
     """The row-local cleaning rules and the within-batch deduplication."""
     df = batch.drop("description")
@@ -91,126 +78,136 @@ class IncrementalRetailTables:
         self.root = root.rstrip("/")
         self.outputs = tuple(outputs)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def clean_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("clean_lines")).select(*CLEAN_COLUMNS)
-
-    def _dated(self, name: str, dates: list) -> DataFrame | None:
-        if not _exists(self.spark, self.path(name)):
-            return None
-        return self.spark.read.parquet(self.path(name)).filter(F.col(DATE_COLUMN).isin(dates))
+        return self._latest("clean_lines").select(*CLEAN_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = clean_batch(batch, self.inputs).checkpoint(eager=True)
-        dates = [r[DATE_COLUMN] for r in incoming.select(DATE_COLUMN).distinct().collect()]
-        if not dates:
+        incoming = checkpointed(clean_batch(batch, self.inputs))
+        dates = {r[0].isoformat() for r in incoming.select(DATE_COLUMN).distinct().collect()}
+        tables = self._published()
+        if not dates and tables:
             return
-        current = self._dated("clean_lines", dates)
-        merged = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
-        merged = dedup_first(merged).checkpoint(eager=True)
-        _overwrite_partitions(merged, self.path("clean_lines"), DATE_COLUMN)
-        touched = self.spark.read.parquet(self.path("clean_lines")).filter(F.col(DATE_COLUMN).isin(dates))
-        self._refresh(touched, dates)
-
-    def _touched_dates(self, dates: list) -> DataFrame:
-        """The batch's dates as a small table (at most one row per calendar day)."""
-        return self.spark.createDataFrame([(d,) for d in dates], f"{DATE_COLUMN} date")
-
-    def _refresh(self, touched: DataFrame, dates: list) -> None:
-        sales = touched.filter(F.col("total") >= 0)
-        # A touched date that no longer has sales lines gets a zero-count
-        # marker row, so overwriting its partition removes the old figures.
-        marker_dates = F.broadcast(self._touched_dates(dates))
+        version = f"v{uuid.uuid4().hex}"
+        merged = incoming
+        if "clean_lines" in tables:
+            merged = self._read(tables, "clean_lines", dates).select(*incoming.columns).unionByName(incoming)
+        self._write_dates(tables, "clean_lines", dedup_first(merged), dates, version)
+        self._refresh(tables, dates, version)
+        self._publish(tables)
+
+    def _refresh(self, tables: dict, dates: set[str], version: str) -> None:
+        touched = self._read(tables, "clean_lines", dates)
+        sales = sales_lines(touched)
+        revenue = F.sum("total").cast(T.DecimalType(32, 3)).alias("revenue")
+        n_invoices = F.countDistinct("invoice_no").alias("n_invoices")
         if "daily_revenue" in self.outputs:
-            daily = sales.groupBy(DATE_COLUMN).agg(
-                F.sum("total").alias("revenue"), F.countDistinct("invoice_no").alias("n_invoices")
-            )
-            daily = marker_dates.join(daily, DATE_COLUMN, "left").select(
-                DATE_COLUMN, "revenue", F.coalesce("n_invoices", F.lit(0)).alias("n_invoices")
-            )
-            _overwrite_partitions(daily, self.path("daily_revenue"), DATE_COLUMN)
+            daily = sales.groupBy(DATE_COLUMN).agg(revenue, n_invoices)
+            self._write_dates(tables, "daily_revenue", daily, dates, version)
         if "hourly_sales" in self.outputs:
-            hourly = sales.groupBy(DATE_COLUMN, F.date_trunc("hour", "invoice_ts").alias("window_start")).agg(
-                F.count(F.lit(1)).alias("n_lines"),
-                F.countDistinct("invoice_no").alias("n_invoices"),
-                F.sum("total").alias("revenue"),
-            )
-            emptied = marker_dates.join(hourly.select(DATE_COLUMN).distinct(), DATE_COLUMN, "left_anti").select(
-                DATE_COLUMN,
-                F.lit(None).cast(hourly.schema["window_start"].dataType).alias("window_start"),
-                F.lit(0).cast(T.LongType()).alias("n_lines"),
-                F.lit(0).cast(T.LongType()).alias("n_invoices"),
-                F.lit(None).cast(hourly.schema["revenue"].dataType).alias("revenue"),
-            )
-            _overwrite_partitions(hourly.unionByName(emptied), self.path("hourly_sales"), DATE_COLUMN)
+            hour = F.window("invoice_ts", "1 hour")
+            hourly = sales.groupBy(DATE_COLUMN, hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_lines"), n_invoices, revenue)
+            hourly = hourly.select(DATE_COLUMN, F.col("hour.start").alias("window_start"), "n_lines", "n_invoices", "revenue")
+            self._write_dates(tables, "hourly_sales", hourly, dates, version)
         if "country_sales" in self.outputs:
-            rollup = sales.groupBy(DATE_COLUMN, "country", "invoice_no").agg(F.sum("total").alias("revenue"))
-            self._roll(rollup, "country_invoices")
-            per_country = (
-                self.spark.read.parquet(self.path("country_invoices"))
-                .groupBy("country")
-                .agg(F.countDistinct("invoice_no").alias("n_invoices"), F.sum("revenue").alias("revenue"))
+            per_invoice = sales.groupBy(DATE_COLUMN, "country", "invoice_no").agg(revenue)
+            self._write_dates(tables, "country_invoices", per_invoice, dates, version)
+            per_country = self._read(tables, "country_invoices").groupBy("country").agg(
+                n_invoices, F.sum("revenue").cast(T.DecimalType(32, 3)).alias("revenue")
             )
-            _replace_table(per_country.checkpoint(eager=True), self.path("country_sales"))
+            self._write_whole(tables, "country_sales", per_country, version)
         if "return_groups" in self.outputs:
-            rollup = (
-                touched.filter(F.col("total") < 0)
-                .select(DATE_COLUMN, "customer_id", "country", "total", "invoice_no")
-                .distinct()
-            )
-            self._roll(rollup, "return_invoices")
-            groups = (
-                self.spark.read.parquet(self.path("return_invoices"))
-                .groupBy("customer_id", "country", "total")
-                .agg(F.countDistinct("invoice_no").alias("n_invoices"))
-            )
-            _replace_table(groups.checkpoint(eager=True), self.path("return_groups"))
+            per_return = return_lines(touched).select(DATE_COLUMN, "customer_id", "country", "total", "invoice_no").distinct()
+            self._write_dates(tables, "return_invoices", per_return, dates, version)
+            groups = self._read(tables, "return_invoices").groupBy("customer_id", "country", "total").agg(n_invoices)
+            self._write_whole(tables, "return_groups", groups, version)
         if "top_customers" in self.outputs:
-            rollup = sales.groupBy(DATE_COLUMN, "customer_id").agg(F.sum("total").alias("total_sales"))
-            self._roll(rollup, "customer_days")
-            per_customer = (
-                self.spark.read.parquet(self.path("customer_days"))
-                .groupBy("customer_id")
-                .agg(F.sum("total_sales").alias("total_sales"))
+            per_day = sales.groupBy(DATE_COLUMN, "customer_id").agg(revenue)
+            self._write_dates(tables, "customer_days", per_day, dates, version)
+            per_customer = self._read(tables, "customer_days").groupBy("customer_id").agg(
+                F.sum("revenue").cast(T.DecimalType(32, 3)).alias("total_sales")
             )
             top = top_n(per_customer, [F.col("total_sales").desc(), F.col("customer_id").asc()], 10)
-            _replace_table(top.select("rank", "customer_id", "total_sales").checkpoint(eager=True), self.path("top_customers"))
-
-    def _roll(self, rollup: DataFrame, name: str) -> None:
-        """Replace the touched dates of a per-date rollup table."""
-        _overwrite_partitions(rollup, self.path(name), DATE_COLUMN)
+            self._write_whole(tables, "top_customers", top.select("rank", "customer_id", "total_sales"), version)
+
+    # Versions.  ``tables`` maps each table to its schema and either the version
+    # of every date or, for tables without dates, its one version.
+
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self.root}/{name}/version={version}"
+
+    def _write_dates(self, tables: dict, name: str, df: DataFrame, dates: set[str], version: str) -> None:
+        """Write ``df``, which holds all rows of ``dates``, as their new version."""
+        folder = self._folder(name, version)
+        # One file per date unless a date is large, in which case adaptive execution splits it.
+        df.hint("rebalance", DATE_COLUMN).write.partitionBy(DATE_COLUMN).parquet(folder)
+        written = [n.split("=", 1)[1] for n in self._names(folder) if n.startswith(f"{DATE_COLUMN}=")]
+        before = tables[name]["dates"] if name in tables else {}
+        others = {d: v for d, v in before.items() if d not in dates}
+        tables[name] = {"schema": df.schema.jsonValue(), "dates": others | dict.fromkeys(written, version)}
+
+    def _write_whole(self, tables: dict, name: str, df: DataFrame, version: str) -> None:
+        df.write.parquet(self._folder(name, version))
+        tables[name] = {"schema": df.schema.jsonValue(), "version": version}
+
+    def _read(self, tables: dict, name: str, dates: set[str] | None = None) -> DataFrame:
+        table = tables[name]
+        schema = T.StructType.fromJson(table["schema"])
+        if "version" in table:
+            return self.spark.read.schema(schema).parquet(self._folder(name, table["version"]))
+        folders = [
+            f"{self._folder(name, version)}/{DATE_COLUMN}={date}"
+            for date, version in table["dates"].items()
+            if dates is None or date in dates
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _latest(self, name: str) -> DataFrame:
+        return self._read(self._published(), name)
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._file_system(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _published(self) -> dict:
+        """What the newest list in the ``published`` folder says."""
+        lists = [n for n in self._names(f"{self.root}/published") if n.endswith(".json")]
+        if not lists:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.root}/published/{lists[-1]}", wholetext=True).first()[0])
+
+    def _publish(self, tables: dict) -> None:
+        folder = f"{self.root}/published"
+        number = sum(n.endswith(".json") for n in self._names(folder))
+        fs, draft = self._file_system(f"{folder}/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(tables).encode()))
+        out.close()
+        if not fs.rename(draft, self._file_system(f"{folder}/{number:012d}.json")[1]):
+            raise OSError(f"could not publish list {number} in {folder}")
 
     # Result tables, in the column layout of their batch counterparts.
 
     def daily_revenue(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily_revenue")).filter(F.col("n_invoices") > 0).select(
-            DATE_COLUMN, F.col("revenue").cast(T.DecimalType(32, 3)).alias("revenue"), "n_invoices"
-        )
+        return self._latest("daily_revenue").select(DATE_COLUMN, "revenue", "n_invoices")
 
     def hourly_sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("hourly_sales")).filter(F.col("n_lines") > 0).select(
-            F.col("window_start").cast(T.TimestampNTZType()).alias("window_start"),
-            "n_lines",
-            "n_invoices",
-            F.col("revenue").cast(T.DecimalType(32, 3)).alias("revenue"),
-        )
+        return self._latest("hourly_sales").select("window_start", "n_lines", "n_invoices", "revenue")
 
     def country_sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("country_sales")).select(
-            "country", "n_invoices", F.col("revenue").cast(T.DecimalType(32, 3)).alias("revenue")
-        )
+        return self._latest("country_sales")
 
     def return_groups(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("return_groups")).select("customer_id", "country", "total", "n_invoices")
+        return self._latest("return_groups")
 
     def top_customers(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("top_customers")).select(
-            F.col("rank").cast(T.IntegerType()).alias("rank"),
-            "customer_id",
-            F.col("total_sales").cast(T.DecimalType(32, 3)).alias("total_sales"),
-        )
+        return self._latest("top_customers")
 
 
 def run_stream(

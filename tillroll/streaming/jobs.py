@@ -10,6 +10,10 @@ from tillroll.session import new_run_folder
 from tillroll.streaming.incremental import IncrementalRetailTables, run_stream
 
 
+# Files that one micro-batch takes at most, so that a backlog comes in portions.
+FILES_PER_BATCH = 1000
+
+
 def build_tables(spark: SparkSession, data_dir: str, outputs=None) -> IncrementalRetailTables:
     """Run the stream over ``data_dir``'s invoice lines into a fresh folder."""
     root = new_run_folder(spark, "streaming")
@@ -19,7 +23,7 @@ def build_tables(spark: SparkSession, data_dir: str, outputs=None) -> Incrementa
         if outputs is None
         else IncrementalRetailTables(spark, inputs, f"{root}/tables", outputs)
     )
-    run_stream(spark, invoice_lines_path(data_dir), tables, f"{root}/checkpoint")
+    run_stream(spark, invoice_lines_path(data_dir), tables, f"{root}/checkpoint", FILES_PER_BATCH)
     return tables
 
 
