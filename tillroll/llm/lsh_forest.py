@@ -23,10 +23,12 @@ from tillroll.llm.textblocks import Words, counted, runs_of, stored, text_blocks
 
 #: Values of a signature, trees, and values of a tree's sort key.
 SIGNATURE, TREES, DEPTH = 128, 32, 12
-#: Neighbours on either side that a document meets in each tree.
-REACH = 4
+#: Neighbours on either side that a document meets in each tree: at first, and
+#: when it looks beyond the group it is in by then.
+REACH, WIDE_REACH = 2, 32
 #: A candidate shares so many values at least: unrelated texts rarely do, links do in some tree.
-LEAST_DEPTH = 4
+#: The wide search happens in crowded regions and needs more.
+LEAST_DEPTH, CROWD_DEPTH = 4, 8
 #: How far an estimate from SIGNATURE values may lie below the truth: over five standard deviations.
 MARGIN = 0.2
 
@@ -87,9 +89,10 @@ def signatures(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def forest_neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids that stand side by side in some sorted tree
-    and share at least ``LEAST_DEPTH`` values there."""
+def forest_neighbours(members: DataFrame, reach: int, depth: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ids in different groups that stand at most
+    ``reach`` places apart in some sorted tree and share at least ``depth``
+    values there.  ``members`` has doc_id, group and signature."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,42 +105,43 @@ def forest_neighbours(signed: DataFrame) -> DataFrame:
                     keys[tree, :, 1:] = own[:, (np.arange(DEPTH) + tree * SIGNATURE // TREES) % SIGNATURE]
                 data = pa.py_buffer(keys.tobytes())
                 key = pa.Array.from_buffers(pa.binary(2 * DEPTH + 2), TREES * len(own), [None, data])
-                ids = np.tile(part.column("id").to_numpy(zero_copy_only=False), TREES)
-                yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), pa.array(ids, pa.int64())], names=["key", "id"])
+                ids, groups = (pa.array(np.tile(part.column(c).to_numpy(zero_copy_only=False), TREES)) for c in ("id", "group"))
+                yield pa.RecordBatch.from_arrays([key.cast(pa.binary()), ids, groups], names=["key", "id", "group"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Neighbours within a partition, and its first and last rows to meet those of the next."""
-        keys, ids = np.zeros((0, DEPTH + 1), np.uint16), np.zeros(0, np.int64)
+        keys, ends = np.zeros((0, DEPTH + 1), np.uint16), np.zeros((2, 0), np.int64)
         for k, batch in enumerate(batches):
             keys = np.vstack([keys, np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint16).reshape(-1, DEPTH + 1)])
-            ids = np.append(ids, batch.column("id").to_numpy(zero_copy_only=False))
+            ends = np.append(ends, [batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "group")], axis=1)
             if k == 0:
-                yield _edges(keys[:REACH], ids[:REACH])
-            yield _adjacent(keys, ids)
-            keys, ids = keys[-REACH:], ids[-REACH:]
-        yield _edges(keys, ids)
+                yield _edges(keys[:reach], ends[:, :reach])
+            yield _adjacent(keys[:, : depth + 1], *ends, reach)
+            keys, ends = keys[-reach:], ends[:, -reach:]
+        yield _edges(keys, ends)
 
-    trees = signed.select(F.col("doc_id").alias("id"), "signature").mapInArrow(plant, "key binary, id long")
+    trees = members.select(F.col("doc_id").alias("id"), "group", "signature").mapInArrow(plant, "key binary, id long, group long")
     ordered = trees.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
     found = stored(ordered.mapInArrow(pairs, "a long, b long, edge binary"), "neighbours")
     # A few rows for each partition: where one ends and the next begins.
-    seams = found.filter("edge is not null").select(F.col("edge").alias("key"), F.col("a").alias("id"))
+    seams = found.filter("edge is not null").select(F.col("edge").alias("key"), F.col("a").alias("id"), F.col("b").alias("group"))
     across = seams.coalesce(1).sortWithinPartitions("key", "id").mapInArrow(pairs, "a long, b long, edge binary")
     return found.union(across).filter("edge is null").select("a", "b").distinct()
 
 
-def _adjacent(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _adjacent(prefixes: np.ndarray, ids: np.ndarray, groups: np.ndarray, reach: int) -> pa.RecordBatch:
+    branch = np.append(0, np.cumsum((prefixes[1:] != prefixes[:-1]).any(axis=1)))[: len(ids)]
     pairs = []
-    for step in range(1, REACH + 1):
-        alike = (keys[step:, : LEAST_DEPTH + 1] == keys[:-step, : LEAST_DEPTH + 1]).all(axis=1) & (ids[step:] != ids[:-step])
-        pairs.append(np.stack([np.minimum(ids[step:], ids[:-step])[alike], np.maximum(ids[step:], ids[:-step])[alike]]))
+    for step in range(1, reach + 1):
+        first = np.flatnonzero((branch[step:] == branch[:-step]) & (groups[step:] != groups[:-step]))
+        pairs.append(np.sort([ids[first], ids[first + step]], axis=0))
     a, b = np.concatenate(pairs, axis=1)
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.binary())], names=["a", "b", "edge"])
 
 
-def _edges(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _edges(keys: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     edge = pa.array([key.tobytes() for key in keys], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), edge], names=["a", "b", "edge"])
+    return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1]), edge], names=["a", "b", "edge"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -159,7 +163,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
 
     Equal sets are one entry of the forest, so copies cost nothing there.  For
     each entry the likeliest neighbour is confirmed on the full sets first;
-    then all further neighbours that would join separate groups.
+    then all further neighbours that would join separate groups.  Entries with
+    a likely neighbour are then sorted once more and look much further, past
+    the members of their own group: in a crowd, the few texts that an entry is
+    linked with need not stand next to it.
     """
     signed = stored(signatures(docs, words_each), "signatures")
     usable = signed.filter("n_shingles > 0 and doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -168,29 +175,35 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     entries = usable.join(classes.select(F.col("entry").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     side = entries.select("doc_id", "n_shingles", "signature")
-    likely = (
-        forest_neighbours(entries)
-        .join(side.toDF("a", "n_a", "s_a"), "a")
-        .join(side.toDF("b", "n_b", "s_b"), "b")
-        .filter(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-        .select("a", "b", "n_a", "n_b", _alike("s_a", "s_b").alias("alike"))
-        .filter(F.col("alike") >= similarity - MARGIN)
-    )
-    likely = stored(likely, "likely_pairs")
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(side.toDF("a", "n_a", "s_a"), "a")
+            .join(side.toDF("b", "n_b", "s_b"), "b")
+            .filter(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+            .select("a", "b", _alike("s_a", "s_b").alias("alike"))
+            .filter(F.col("alike") >= similarity - MARGIN)
+        )
+
+    near = stored(likely(forest_neighbours(side.withColumn("group", F.col("doc_id")), REACH, LEAST_DEPTH)), "likely_pairs")
+    ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
     sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")
 
-    ends = likely.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("id"))
+    ends = near.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("id"))
     best = ends.groupBy("id").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = stored(_confirm(likely.join(best, ["a", "b"], "left_semi"), sets, similarity), "links_first")
+    links = stored(_confirm(near.join(best, ["a", "b"], "left_semi"), sets, similarity), "links_first")
     groups = connected_components(links)
     rest = (
-        likely.join(best, ["a", "b"], "left_anti")
+        near.join(best, ["a", "b"], "left_anti")
         .join(groups.toDF("a", "group_a"), "a", "left")
         .join(groups.toDF("b", "group_b"), "b", "left")
         .filter("coalesce(group_a, a) <> coalesce(group_b, b)")
     )
-    groups = connected_components(links.union(_confirm(rest, sets, similarity)))
+    groups = connected_components(groups.toDF("a", "b").union(_confirm(rest, sets, similarity)))
+
+    seekers = side.join(ids, "doc_id", "left_semi").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    further = likely(forest_neighbours(seekers.withColumn("group", F.coalesce("group", "doc_id")), WIDE_REACH, CROWD_DEPTH))
+    groups = connected_components(groups.toDF("a", "b").union(_confirm(further, sets, similarity)))
 
     entry_groups = classes.join(groups.toDF("entry", "component"), "entry", "left").select(
         *same_set, F.coalesce("component", "entry").alias("component")
