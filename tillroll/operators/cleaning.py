@@ -207,9 +207,15 @@ def cleaning_audit(
     return ranked.withColumn("reason", reason).drop("_place", "_first", "_has_customer", "_excluded")
 
 
-def audit_counts(audited: DataFrame) -> DataFrame:
-    """Rows per reason, all four reasons present even when zero."""
-    aggs = [F.sum(F.when(F.col("reason") == r, 1).otherwise(0)).cast("bigint").alias(r) for r in AUDIT_REASONS]
-    one_row = audited.agg(*aggs)
+def audit_counts(audited: DataFrame, n_lines: int | None = None) -> DataFrame:
+    """Rows per reason, all four reasons present even when zero.
+
+    With ``n_lines``, the number of all lines, ``audited`` holds the removed
+    ones alone, and the rest count as kept.
+    """
+    counts = {r: F.count_if(F.col("reason") == r) for r in AUDIT_REASONS}
+    if n_lines is not None:
+        counts["kept"] = F.lit(n_lines) - F.count(F.lit(1))
+    one_row = audited.agg(*[n.cast("bigint").alias(r) for r, n in counts.items()])
     stack_args = ", ".join(f"'{r}', coalesce(`{r}`, 0L)" for r in AUDIT_REASONS)
     return one_row.select(F.expr(f"stack({len(AUDIT_REASONS)}, {stack_args}) AS (reason, n_rows)"))

@@ -17,7 +17,7 @@ from tillroll.operators.calendar import special_dates_by_calendar
 from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
 from tillroll.sources.readers import read_columns, read_table, read_transactions
-from tillroll.sources.sinks import RUN_COLUMN, append_run_results, read_run, write_and_reread, write_table
+from tillroll.sources.sinks import RUN_COLUMN, append_run_results, read_run, write_and_reread
 
 # --- sources and cleaning -------------------------------------------------
 
@@ -37,12 +37,8 @@ def cleaning_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines removed per cleaning rule; the removed lines go to a quarantine table."""
     inputs = load_inputs(spark, data_dir)
     audited = cleaning.cleaning_audit(inputs.raw, inputs.excluded_codes, inputs.country_aliases)
-    folder = new_run_folder(spark, "cleaning_audit")
-    write_table(audited, f"{folder}/audited", partition_by=["reason"])
-    written = spark.read.parquet(f"{folder}/audited")
-    quarantine = written.filter(F.col("reason") != "kept")
-    write_table(quarantine, f"{folder}/quarantine")
-    return cleaning.audit_counts(written)
+    removed = write_and_reread(audited.filter(F.col("reason") != "kept"), new_run_folder(spark, "quarantine"))
+    return cleaning.audit_counts(removed, inputs.raw.count())
 
 
 def dedup_first_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +314,7 @@ def _append_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     run_id = new_run_id()
     path = f"{output_root(spark)}/reports/{name}"
     append_run_results(df, path, run_id)
-    return read_run(spark, path, run_id).drop(RUN_COLUMN)
+    return read_run(spark, path, run_id, schema=df.schema).drop(RUN_COLUMN)
 
 
 # --- text -----------------------------------------------------------------
@@ -337,6 +333,11 @@ def description_term_cloud_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_terms(text.term_frequencies(_descriptions(spark, data_dir), "description"))
 
 
+def recorded_term_cloud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The term cloud appended to the table of all runs, and this run's rows read back."""
+    return _append_and_read(spark, description_term_cloud_job(spark, data_dir), "description_terms")
+
+
 def document_term_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["text"])
     return text.term_frequencies(documents, "text")

@@ -13,14 +13,15 @@ import threading
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import charts, clustering, forecast, knn, rank_tests, returns, sales, stats, text
 from tillroll.plans.inputs import invoice_lines_path, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
-from tillroll.sources.readers import read_columns, read_transactions
-from tillroll.sources.sinks import RUN_COLUMN, append_run_results, read_run, write_and_reread
+from tillroll.sources.readers import read_columns
+from tillroll.sources.sinks import append_run_results, read_run, write_and_reread
 
 SUMMARY_SCHEMA = "run_id string, section string, n_rows bigint, seconds double"
 # Sections written at once; each is its own chain of Spark jobs, and small
@@ -55,8 +56,9 @@ def _write_sections(
         name, build = section
         start = time.time()
         path = f"{report_root(spark)}/{report}/{name}"
-        append_run_results(build(), path, run_id)
-        n = read_run(spark, path, run_id).count()
+        result = build()
+        append_run_results(result, path, run_id)
+        n = read_run(spark, path, run_id, schema=result.schema).count()
         return (run_id, name, n, time.time() - start)
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
@@ -64,6 +66,12 @@ def _write_sections(
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def write_stages(spark: SparkSession, report: str, stages: list[Callable[[], list[tuple[str, Callable[[], DataFrame]]]]]) -> DataFrame:
+    """Stages one after another under one run id; only the sections within a stage run together."""
+    run_id = new_run_id()
+    return reduce(DataFrame.union, [_write_sections(spark, report, stage(), run_id) for stage in stages])
+
+
 def descriptive_sections(clean: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
     return [
         ("dataset_profile", lambda: sales.dataset_profile(clean)),
@@ -137,47 +145,33 @@ def kmeans_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFram
     return _write_sections(spark, "segmentation", segmentation_sections(clean, spark))
 
 
-def rerun_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines appended under a run id, then written again under the same
-    run id as a rerun would; the run's partition holds one copy."""
-    raw = read_transactions(spark, invoice_lines_path(data_dir))
-    path = f"{report_root(spark)}/raw_lines"
-    run_id = new_run_id()
-    append_run_results(raw, path, run_id)
-    append_run_results(raw, path, run_id)
-    return read_run(spark, path, run_id).drop(RUN_COLUMN)
-
-
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, report, charts, tests, trend, classifier, segmentation,
-    forecast and terms, in that order, on one input and one run id."""
-    run_id = new_run_id()
+    forecast and terms, one after another, on one input and one run id."""
     clean = persisted_clean_lines(spark, data_dir)
-    sections: list[tuple[str, Callable[[], DataFrame]]] = []
-    sections += [(f"report_{n}", b) for n, b in descriptive_sections(clean)]
-    sections += [(f"chart_{n}", b) for n, b in chart_sections(clean)]
-    sections += [
-        ("kruskal_wallis", lambda: rank_tests.kruskal_wallis_report(clean)),
-        ("line_correlation", lambda: rank_tests.line_correlation(clean)),
-        ("daily_trend_fit", lambda: forecast.daily_trend_fit(clean)),
-    ]
-    knn_predictions = once(
-        lambda: write_and_reread(knn.knn_classify(clean), new_run_folder(spark, "knn_predictions"))
-    )
-
-    sections += [
-        ("knn_report", lambda: knn.classification_report(knn_predictions())),
-        ("knn_confusion_matrix", lambda: knn.confusion_matrix(knn_predictions())),
-    ]
-    sections += [(f"segmentation_{n}", b) for n, b in segmentation_sections(clean, spark)]
-    sections += [
-        ("trend_forecast", lambda: forecast.trend_forecast(clean)),
-        ("forecast_errors", lambda: forecast.forecast_errors(clean)),
-        (
-            "description_term_cloud",
-            lambda: text.top_terms(
-                text.term_frequencies(read_columns(spark, invoice_lines_path(data_dir), ["description"]), "description")
-            ),
-        ),
+    predictions = once(lambda: write_and_reread(knn.knn_classify(clean), new_run_folder(spark, "knn_predictions")))
+
+    def terms() -> DataFrame:
+        descriptions = read_columns(spark, invoice_lines_path(data_dir), ["description"])
+        return text.top_terms(text.term_frequencies(descriptions, "description"))
+
+    stages = [
+        lambda: [(f"report_{name}", build) for name, build in descriptive_sections(clean)],
+        lambda: [(f"chart_{name}", build) for name, build in chart_sections(clean)],
+        lambda: [
+            ("kruskal_wallis", lambda: rank_tests.kruskal_wallis_report(clean)),
+            ("line_correlation", lambda: rank_tests.line_correlation(clean)),
+        ],
+        lambda: [("daily_trend_fit", lambda: forecast.daily_trend_fit(clean))],
+        lambda: [
+            ("knn_report", lambda: knn.classification_report(predictions())),
+            ("knn_confusion_matrix", lambda: knn.confusion_matrix(predictions())),
+        ],
+        lambda: [(f"segmentation_{name}", build) for name, build in segmentation_sections(clean, spark)],
+        lambda: [
+            ("trend_forecast", lambda: forecast.trend_forecast(clean)),
+            ("forecast_errors", lambda: forecast.forecast_errors(clean)),
+        ],
+        lambda: [("description_term_cloud", terms)],
     ]
-    return _write_sections(spark, "full_run", sections, run_id)
+    return write_stages(spark, "full_run", stages)

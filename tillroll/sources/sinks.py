@@ -61,6 +61,13 @@ def append_run_results(df: DataFrame, path: str, run_id: str, fmt: str = "parque
     )
 
 
-def read_run(spark: SparkSession, path: str, run_id: str, fmt: str = "parquet") -> DataFrame:
-    """The rows written under ``run_id`` (the run folder is pruned at the scan)."""
-    return spark.read.format(fmt).load(path).filter(F.col(RUN_COLUMN) == run_id)
+def read_run(spark: SparkSession, path: str, run_id: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """The rows written under ``run_id`` (the run folder is pruned at the scan).
+
+    ``schema`` is that of the written result; without it, a table whose runs
+    are all empty cannot be read.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(RUN_COLUMN, T.StringType())]))
+    return reader.load(path).filter(F.col(RUN_COLUMN) == run_id)
