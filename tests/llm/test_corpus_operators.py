@@ -64,6 +64,28 @@ def test_components(spark):
     assert connected_components(links.limit(0)).count() == 0
 
 
+@pytest.fixture
+def one_task_each(spark):
+    """Every file and every shuffle partition is a task of its own, as with large tables."""
+    one_each = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "1g", "spark.sql.shuffle.partitions": "4"}
+    before = {key: spark.conf.get(key) for key in one_each}
+    for key, value in one_each.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_components_of_chains_over_many_tasks(spark, one_task_each):
+    rng = random.Random(5)
+    names = rng.sample(range(1000), 90)
+    chains = [names[k : k + 30] for k in range(0, 90, 30)]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    rng.shuffle(links)
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    assert sorted(map(tuple, found)) == sorted((k, min(chain)) for chain in chains for k in chain)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_are_those_of_all_pairs(docs, texts, nothing, size):
     sets = [{tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if (w := tokens(t)) else set() for t in texts]

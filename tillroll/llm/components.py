@@ -22,24 +22,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     and self-links don't matter.  Returns ``id`` and ``component`` for every id
     in a link.
 
-    Each round has two steps.  Every task joins the links it reads and hands on
-    one link per id, to the smallest id found.  Then each id's links from all
+    Each round has three steps.  Every task joins the links it reads and hands
+    on one link per id, to the smallest id found.  Then each id's links from all
     tasks meet, at most one for each task however many links the id had, and
-    lead to the smallest of them.  A round is one shuffle, and what it found is
-    written to the shared folder.  It ends when a round changes nothing.
+    lead to the smallest of them.  Last, a target that has a smaller target
+    itself is replaced by that one, so chains over many tasks halve.  What a
+    round found is written to the shared folder.  It ends when every id has one
+    target and every target is its own.
     """
     edges = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b"))
-    before = None
     while True:
         ends = edges.mapInArrow(_forests, "a long, b long").groupBy("a").agg(F.collect_set("b").alias("ends"))
         least = F.array_min("ends")
         # The id itself goes to the smallest end, and so does every other end.
         sources = F.concat(F.array("a"), F.filter("ends", lambda end: end != least))
-        edges = stored(ends.select(F.explode(sources).alias("a"), least.alias("b")), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = stored(ends.select(F.explode(sources).alias("a"), least.alias("b")).distinct(), "links")
+        targets = edges.select("b", F.lit(None).cast("long"), F.lit(True))
+        ids = edges.select("a", "b", F.lit(False).alias("aimed")).union(targets).groupBy("a")
+        ids = ids.agg(F.min("b").alias("next"), F.max("b").alias("last"), F.max("aimed").alias("aimed"))
+        unsettled = stored(ids.filter("next < last or (aimed and next < a)"), "unsettled")
+        if unsettled.isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = now
+        onward = unsettled.filter("aimed").select(F.col("a").alias("b"), "next")
+        edges = edges.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
