@@ -103,6 +103,17 @@ def test_near_duplicates_are_those_of_all_pairs(docs, texts, nothing, size):
     assert lsh_forest.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Made-up texts that are almost similar enough to each other, and a few that are."""
+    shared = [f"t{k}" for k in range(174)]
+    own = [[f"o{k}x{i}" for i in range(26)] for k in range(1500)]
+    for k in range(0, 60, 2):
+        own[k + 1][:6] = own[k][:6]
+    crowd = spark.createDataFrame([(k, " ".join(shared + words)) for k, words in enumerate(own)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in lsh_forest.near_duplicates(crowd.repartition(4), 1).collect()}
+    assert found == {k: k - k % 2 if k < 60 else k for k in range(1500)}
+
+
 def test_repeated_passages_are_all_found(docs, texts, nothing):
     seen = {}
     for k, t in enumerate(texts):

@@ -4,7 +4,8 @@ Every document's signature is written in several orders, the trees.  In each
 sorted tree a document's neighbours are those it shares the longest prefix
 with; how deep that prefix is depends on how crowded the region is, so one
 search serves sparse and crowded regions alike.  Neighbours are only
-candidates: a link needs the full shingle sets.
+candidates: a link needs the full shingle sets.  The forest finds most links
+cheaply; an exact search then finds those that still join separate groups.
 """
 
 from __future__ import annotations
@@ -19,16 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.prefix_join import pairs_between_groups
 from tillroll.llm.textblocks import Words, counted, runs_of, stored, text_blocks
 
 #: Values of a signature, trees, and values of a tree's sort key.
 SIGNATURE, TREES, DEPTH = 128, 32, 12
-#: Neighbours on either side that a document meets in each tree: at first, and
-#: when it looks beyond the group it is in by then.
-REACH, WIDE_REACH = 2, 32
+#: Neighbours on either side that a document meets in each tree.
+REACH = 2
 #: A candidate shares so many values at least: unrelated texts rarely do, links do in some tree.
-#: The wide search happens in crowded regions and needs more.
-LEAST_DEPTH, CROWD_DEPTH = 4, 8
+LEAST_DEPTH = 4
 #: How far an estimate from SIGNATURE values may lie below the truth: over five standard deviations.
 MARGIN = 0.2
 
@@ -163,10 +163,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
 
     Equal sets are one entry of the forest, so copies cost nothing there.  For
     each entry the likeliest neighbour is confirmed on the full sets first;
-    then all further neighbours that would join separate groups.  Entries with
-    a likely neighbour are then sorted once more and look much further, past
-    the members of their own group: in a crowd, the few texts that an entry is
-    linked with need not stand next to it.
+    then all further neighbours that would join separate groups.  In a crowd,
+    the few texts that an entry is linked with need not stand next to it, so
+    entries of different groups that share some of their rarest shingles are
+    compared last.  That search leaves out no link.
     """
     signed = stored(signatures(docs, words_each), "signatures")
     usable = signed.filter("n_shingles > 0 and doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -201,9 +201,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     )
     groups = connected_components(groups.toDF("a", "b").union(_confirm(rest, sets, similarity)))
 
-    seekers = side.join(ids, "doc_id", "left_semi").join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    further = likely(forest_neighbours(seekers.withColumn("group", F.coalesce("group", "doc_id")), WIDE_REACH, CROWD_DEPTH))
-    groups = connected_components(groups.toDF("a", "b").union(_confirm(further, sets, similarity)))
+    members = classes.join(groups.toDF("entry", "group"), "entry", "left").select(F.col("entry").alias("id"), F.coalesce("group", "entry").alias("group"))
+    between = pairs_between_groups(docs, members, lambda texts: shingle_sets(texts, words_each), round(similarity * 100))
+    between = stored(between, "pairs_between_groups")
+    ids = between.select(F.col("a").alias("doc_id")).union(between.select("b")).distinct()
+    sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")
+    groups = connected_components(groups.toDF("a", "b").union(_confirm(between, sets, similarity)))
 
     entry_groups = classes.join(groups.toDF("entry", "component"), "entry", "left").select(
         *same_set, F.coalesce("component", "entry").alias("component")
