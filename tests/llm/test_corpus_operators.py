@@ -130,6 +130,14 @@ def test_repeated_passages_are_all_found(docs, texts, nothing):
     assert suffix_passages.repeated_passages(nothing).count() == 0
 
 
+def test_all_later_copies_name_the_first(spark):
+    rng = random.Random(8)
+    passage = sentence(rng, 60)
+    rows = [(k, f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}") for k in range(600)]
+    found = suffix_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {(r["doc_id"], r["later"], *(s["first_id"] for s in r["spans"])) for r in found} == {(k, k > 0, 0) for k in range(600)}
+
+
 def test_benchmark_passages(spark, docs, texts, nothing):
     bench = [("a", " ".join(texts[3].split()[10:25]).upper()), ("b", "not anywhere at all"), ("c", "ONE"), ("d", None), ("a", ""), (None, "one")]
     items = spark.createDataFrame(bench, "item_id string, text string")

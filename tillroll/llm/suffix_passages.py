@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.textblocks import Words, runs_of, stored, text_blocks
+from tillroll.llm.textblocks import Words, runs_of, spread, stored, text_blocks
 
 #: Words whose hash picks a place, and how many neighbouring places compete.
 SEED, RIVALS = 8, 32
@@ -50,8 +50,8 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     Returns one row per such ``doc_id``: ``n_repeated`` (words in repeated
     passages), ``spans`` (their word ranges, merged, with ``first_id``, the
-    smallest id found to share the passage, which is the own one for the first
-    copy) and ``later`` (whether any span repeats an earlier document).  Words
+    smallest id of all that share ``least`` words of it, which is the own one
+    for the first copy) and ``later`` (whether any span repeats an earlier document).  Words
     end at white space; A-Z and a-z are alike.  A passage may repeat within a
     document.  Null and short texts and rows without an id have no passages;
     ids are whole numbers, and rows that share one count as one document.
@@ -116,22 +116,38 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
                 after = np.minimum.accumulate(same[:, :least], axis=1).sum(axis=1)
                 before = np.minimum.accumulate(same[:, least:], axis=1).sum(axis=1)
                 long = np.flatnonzero(after + before >= least)
-                for own, other in ((long, long + step), (long + step, long)):
-                    yield _found(ids[own], places[own], before[long], after[long], ids[other])
+                for own in (long, long + step):
+                    yield _found(ids[own], places[own], before[long], after[long])
             table, ids, places = table[-REACH:], ids[-REACH:], places[-REACH:]
         yield _found(ids, places, edge=table)
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of each run of ``least`` words in the spans of each text."""
+        for block in text_blocks(batches):
+            words = Words(block.column("text"))
+            runs = runs_of(words.hashes(), least)
+            spans = block.column("spans")
+            document = np.repeat(np.arange(block.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
+            start, end = (spans.flatten().field(k).to_numpy(zero_copy_only=False) for k in ("start", "end"))
+            base = words.first[document]
+            at, span = spread(base + start, base + end - least + 1)
+            ids = block.column("doc_id").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[document[span]]), pa.array(start[span]), pa.array(end[span]), pa.array(runs[at].view(np.int64))],
+                names=["doc_id", "start", "end", "window"],
+            )
+
     picked = stored(texts.mapInArrow(pick, "doc_id long, place int, run long"), "suffixes")
     shared = picked.groupBy("run").count().filter("count > 1").select("run")
     chosen = picked.join(shared, "run").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     suffixes = texts.dropDuplicates(["doc_id"]) if _repeats(picked) else texts
     spelled = suffixes.join(chosen, "doc_id").mapInArrow(spell, "suffix binary, doc_id long, place int")
     ordered = spelled.repartitionByRange("suffix", "doc_id", "place").sortWithinPartitions("suffix", "doc_id", "place")
-    columns = "doc_id long, place int, start int, end int, other long, edge binary"
+    columns = "doc_id long, place int, start int, end int, edge binary"
     found = stored(ordered.mapInArrow(compare, columns), "passages")
     seams = found.filter("edge is not null").select(F.col("edge").alias("suffix"), "doc_id", "place")
     across = seams.coalesce(1).sortWithinPartitions("suffix", "doc_id", "place").mapInArrow(compare, columns)
-    spans = found.union(across).filter("edge is null").groupBy("doc_id", "start", "end").agg(F.min("other").alias("other"))
+    spans = found.union(across).filter("edge is null").select("doc_id", "start", "end").distinct()
 
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
@@ -140,9 +156,15 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
         spans.withColumn("apart", apart)
         .withColumn("island", F.sum("apart").over(upto))
         .groupBy("doc_id", "island")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.least(F.min("other"), F.col("doc_id")).alias("first_id"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return merged.groupBy("doc_id").agg(
+    # Neighbours are only some of the copies; all copies of a passage have its windows.
+    cut = stored(suffixes.join(merged, "doc_id").mapInArrow(windows, "doc_id long, start int, end int, window long"), "windows")
+    first = cut.groupBy("window").agg(F.min("doc_id").alias("first_id"))
+    dated = cut.join(first, "window").groupBy("doc_id", "start", "end").agg(F.min("first_id").alias("first_id"))
+    return dated.groupBy("doc_id").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_repeated"),
         F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("spans"),
         F.max(F.col("first_id") < F.col("doc_id")).alias("later"),
@@ -154,7 +176,7 @@ def _repeats(picked: DataFrame) -> bool:
     return not picked.groupBy("doc_id", "place").count().filter("count > 1").isEmpty()
 
 
-def _found(ids, places, before=None, after=None, other=None, edge=None) -> pa.RecordBatch:
+def _found(ids, places, before=None, after=None, edge=None) -> pa.RecordBatch:
     count, at = len(ids), np.asarray(places, dtype=np.int32)
     none = before is None
     return pa.RecordBatch.from_arrays(
@@ -163,8 +185,7 @@ def _found(ids, places, before=None, after=None, other=None, edge=None) -> pa.Re
             pa.array(at),
             pa.nulls(count, pa.int32()) if none else pa.array((at - before).astype(np.int32)),
             pa.nulls(count, pa.int32()) if none else pa.array((at + after).astype(np.int32)),
-            pa.nulls(count, pa.int64()) if none else pa.array(other, pa.int64()),
             pa.array([row.tobytes() for row in edge], pa.binary()) if none else pa.nulls(count, pa.binary()),
         ],
-        names=["doc_id", "place", "start", "end", "other", "edge"],
+        names=["doc_id", "place", "start", "end", "edge"],
     )
