@@ -242,6 +242,11 @@ def test_languages(spark, nothing):
     assert {r["lang_pred"] for r in language_id.identify(table, nothing).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_is_named(spark):
+    rows = spark.createDataFrame([(1, "some words", None, 1), (2, "12 34", None, 1), (3, None, None, 1), (4, "été", None, 1)], DOCS)
+    assert {r["doc_id"] for r in language_id.keep_identified(rows, rows).collect()} == {1, 4}
+
+
 def test_toxicity_of_unseen_texts(spark, nothing):
     """Made-up texts are toxic if they hold one of two words."""
     rng = random.Random(2)

@@ -148,6 +148,11 @@ def identify(docs: DataFrame, training: DataFrame, size: int = PROFILE) -> DataF
     a letter, and all texts if nothing could be learned, are ``und`` with
     score 0.  Ties go to the first language by name.
     """
+    return _identified(docs, training, size).drop("n_letters")
+
+
+def _identified(docs: DataFrame, training: DataFrame, size: int) -> DataFrame:
+    """The result of ``identify`` with the number of letters of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(Profiles(profiles(training, size).collect(), size))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,16 +164,22 @@ def identify(docs: DataFrame, training: DataFrame, size: int = PROFILE) -> DataF
                 best = np.where(letters > 0, apart.argmin(axis=1), len(known.langs))
                 score = np.where(letters > 0, 1 - apart.min(axis=1), 0.0)
             else:
+                letters = letter_grams(block.column("text"))[2]
                 best, score = np.zeros(block.num_rows, int), np.zeros(block.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"]
+                [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(letters, pa.int64())],
+                names=["doc_id", "lang_pred", "score", "n_letters"],
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, n_letters long"
     return docs.select("doc_id", "text").mapInArrow(predict, schema)
 
 
 def keep_identified(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no recognisable language; rows without an id stay."""
-    unknown = identify(docs, training).filter(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    """``docs`` without the texts that have no recognisable language; rows without an id stay.
+
+    If ``training`` names no language, nothing can be recognised, and all texts
+    with a letter stay.
+    """
+    unknown = _identified(docs, training, PROFILE).filter((F.col("lang_pred") == UNKNOWN) & (F.col("n_letters") == 0)).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti")
