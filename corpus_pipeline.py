@@ -7,12 +7,13 @@ and read again.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.language_id import keep_identified
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.lsh_forest import drop_near_duplicates
-from tillroll.llm.piece_lattice import encode
+from tillroll.llm.piece_lattice import decode, encode
 from tillroll.llm.queries import piece_model
 from tillroll.llm.textblocks import stored
 
@@ -38,8 +39,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the SentencePiece ids of their texts in ``pieces``."""
-    return encode(docs, piece_model())
+    """Documents with the SentencePiece ids of their texts in ``pieces``, and whether these decode to the same text in ``exact``."""
+    back = decode(encode(docs, piece_model()), piece_model(), "decoded")
+    return back.withColumn("exact", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 
 STAGES = [

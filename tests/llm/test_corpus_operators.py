@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     cover_tree,
     decontamination,
@@ -215,6 +216,12 @@ def test_pieces_decode_to_the_text(spark, docs, nothing):
     assert piece_lattice.encode(nothing, model).count() == 0
 
 
+def test_encoding_stage_checks_the_texts(spark, docs, texts):
+    out = corpus_pipeline.encode_pieces(spark, docs, "")
+    assert out.columns[: len(docs.columns)] == docs.columns
+    assert out.filter("exact").count() == len(texts)
+
+
 def test_best_paths_are_the_best_of_all():
     pieces = piece_lattice.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     score = {t: pieces.scores[pieces.text.index(t)] for t in pieces.text if t}
