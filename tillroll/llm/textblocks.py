@@ -19,8 +19,10 @@ from tillroll.session import new_run_folder
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 1 << 15
 
+#: Every byte as it is.
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 #: A-Z become a-z; every other byte stays.  UTF-8 letters beyond ASCII have no byte below 0x80.
-LOWER = np.arange(256, dtype=np.uint8)
+LOWER = AS_WRITTEN.copy()
 LOWER[65:91] += 32
 
 #: Bytes of words that end at white space (0x20, 0x09-0x0D).
@@ -72,14 +74,14 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a block.
 
-    ``starts`` and ``ends`` are byte positions in ``flat`` (lower-cased),
+    ``starts`` and ``ends`` are byte positions in ``flat`` (lower-cased unless ``case`` says otherwise),
     ``first`` has for each document the index of its first word (one entry
     more than documents).
     """
 
-    def __init__(self, column: pa.Array, word_bytes: np.ndarray = SPACE_WORDS):
+    def __init__(self, column: pa.Array, word_bytes: np.ndarray = SPACE_WORDS, case: np.ndarray = LOWER):
         raw, self.offsets = flat_bytes(column)
-        self.flat = LOWER[raw]
+        self.flat = case[raw]
         inside = np.zeros(len(raw) + 2, dtype=bool)
         inside[1:-1] = word_bytes[self.flat]
         begins = inside[1:-1] & ~inside[:-2]
