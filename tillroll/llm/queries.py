@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     cover_tree,
     decontamination,
+    kmeans_tree,
     language_id,
     line_dedup,
     lsh_forest,
@@ -110,3 +111,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = language_id.identify(docs, docs.filter(~held_out(5)))
     return found.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return kmeans_tree.nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"))
