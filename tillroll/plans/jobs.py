@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, stats, text
+from tillroll.operators import approx, baskets, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, segment_quality, stats, text
 from tillroll.operators.calendar import special_dates_by_calendar
 from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
@@ -303,11 +303,19 @@ def kmeans_centroids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.kmeans_centroids(points, clustering.kmeans_fit(points))
 
 
-def customer_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _points(spark, data_dir)
-    centers = clustering.kmeans_fit(points)
-    segments = clustering.assign_nearest(points, clustering.SCALED_COLUMNS, centers)
-    return clustering.silhouette(segments, clustering.SCALED_COLUMNS)
+    return clustering.assign_nearest(points, clustering.SCALED_COLUMNS, clustering.kmeans_fit(points))
+
+
+def customer_silhouette_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.silhouette(_segments(spark, data_dir), clustering.SCALED_COLUMNS)
+
+
+def customer_segment_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean silhouette of each customer segment, the latter to within 0.02."""
+    scores = segment_quality.segment_quality(_segments(spark, data_dir), clustering.SCALED_COLUMNS)
+    return scores.select("cluster", F.col("n_points").alias("n_customers"), "silhouette")
 
 
 def _append_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
