@@ -131,6 +131,52 @@ def test_repeated_passages_are_all_found(docs, texts, nothing):
     assert suffix_passages.repeated_passages(nothing).count() == 0
 
 
+def repeated_words(spark, texts, parts=4):
+    """For each text the words in repeated passages, as found and by a plain search."""
+    seen = {}
+    for k, t in enumerate(texts):
+        w = tokens(t)
+        for i in range(len(w) - 49):
+            seen.setdefault(tuple(w[i : i + 50]), []).append((k, i))
+    true = {}
+    for places in seen.values():
+        if len(places) > 1:
+            for k, i in places:
+                true.setdefault(k, {}).update(dict.fromkeys(range(i, i + 50)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(parts)
+    found = {r["doc_id"]: {i for s in r["spans"] for i in range(s["start"], s["end"])} for r in suffix_passages.repeated_passages(table).collect()}
+    return found, {k: set(words) for k, words in true.items()}
+
+
+def test_short_shared_passages_do_not_count(spark):
+    rng = random.Random(12)
+    shared = sentence(rng, 45)
+    texts = [f"{sentence(rng, 60)} {shared} {sentence(rng, 60)}" for _ in range(2)]
+    assert repeated_words(spark, texts) == ({}, {})
+
+
+def test_passages_are_found_in_a_crowd(spark, one_task_each):
+    """Pairs share fifty words or more, and many other texts share 45 of those."""
+    rng = random.Random(13)
+    shared = sentence(rng, 45)
+    texts = [f"{sentence(rng, 40)} {shared} {sentence(rng, 40)}" for _ in range(300)]
+    for k in range(20):
+        before, after = sentence(rng, k % 7), sentence(rng, 7 - k % 7)
+        texts += [f"{sentence(rng, 40)} {before} {shared} {after} {sentence(rng, 40)}" for _ in range(2)]
+    found, true = repeated_words(spark, texts)
+    assert found == true and len(true) == 40
+
+
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(14)
+    passage = sentence(rng, 60)
+    rows = [(1, f"{sentence(rng, 40)} {passage}"), (1, f"{passage} {sentence(rng, 90)}"), (1, sentence(rng, 80)), (2, passage), (2, passage), (None, passage)]
+    found = suffix_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], [tuple(s) for s in r["spans"]], r["later"]) for r in found) == [
+        (1, [(0, 60, 1)], False), (1, [(40, 100, 1)], False), (2, [(0, 60, 1)], True), (2, [(0, 60, 1)], True),
+    ]
+
+
 def test_all_later_copies_name_the_first(spark):
     rng = random.Random(8)
     passage = sentence(rng, 60)
