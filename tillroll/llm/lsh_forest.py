@@ -89,10 +89,12 @@ def signatures(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def forest_neighbours(members: DataFrame, reach: int, depth: int) -> DataFrame:
+def forest_neighbours(members: DataFrame, reach: int, depth: int) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of ids in different groups that stand at most
     ``reach`` places apart in some sorted tree and share at least ``depth``
-    values there.  ``members`` has doc_id, group and signature."""
+    values there; and the crowds: each ``id`` with every ``region`` of such a
+    prefix that holds more documents than have all met.  ``members`` has doc_id,
+    group and signature."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,33 +117,42 @@ def forest_neighbours(members: DataFrame, reach: int, depth: int) -> DataFrame:
             keys = np.vstack([keys, np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint16).reshape(-1, DEPTH + 1)])
             ends = np.append(ends, [batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "group")], axis=1)
             if k == 0:
-                yield _edges(keys[:reach], ends[:, :reach])
-            yield _adjacent(keys[:, : depth + 1], *ends, reach)
-            keys, ends = keys[-reach:], ends[:, -reach:]
+                yield _edges(keys[: reach + 1], ends[:, : reach + 1])
+            yield from _adjacent(keys[:, : depth + 1], *ends, reach)
+            keys, ends = keys[-reach - 1 :], ends[:, -reach - 1 :]
         yield _edges(keys, ends)
 
     trees = members.select(F.col("doc_id").alias("id"), "group", "signature").mapInArrow(plant, "key binary, id long, group long")
     ordered = trees.repartitionByRange(F.col("key"), F.col("id")).sortWithinPartitions("key", "id")
-    found = stored(ordered.mapInArrow(pairs, "a long, b long, edge binary"), "neighbours")
+    schema = "a long, b long, region long, edge binary"
+    found = stored(ordered.mapInArrow(pairs, schema), "neighbours")
     # A few rows for each partition: where one ends and the next begins.
     seams = found.filter("edge is not null").select(F.col("edge").alias("key"), F.col("a").alias("id"), F.col("b").alias("group"))
-    across = seams.coalesce(1).sortWithinPartitions("key", "id").mapInArrow(pairs, "a long, b long, edge binary")
-    return found.union(across).filter("edge is null").select("a", "b").distinct()
+    across = seams.coalesce(1).sortWithinPartitions("key", "id").mapInArrow(pairs, schema)
+    both = found.union(across).filter("edge is null")
+    return both.filter("region is null").select("a", "b").distinct(), both.filter("region is not null").select(F.col("a").alias("id"), "region")
 
 
-def _adjacent(prefixes: np.ndarray, ids: np.ndarray, groups: np.ndarray, reach: int) -> pa.RecordBatch:
+def _adjacent(prefixes: np.ndarray, ids: np.ndarray, groups: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
     branch = np.append(0, np.cumsum((prefixes[1:] != prefixes[:-1]).any(axis=1)))[: len(ids)]
     pairs = []
     for step in range(1, reach + 1):
         first = np.flatnonzero((branch[step:] == branch[:-step]) & (groups[step:] != groups[:-step]))
         pairs.append(np.sort([ids[first], ids[first + step]], axis=0))
     a, b = np.concatenate(pairs, axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.binary())], names=["a", "b", "edge"])
+    yield _found(a, b)
+    crowded = np.flatnonzero((np.bincount(branch) > reach + 1)[branch]) if len(ids) else ids
+    region = runs_of(prefixes[crowded].astype(np.uint64).reshape(-1), prefixes.shape[1])[:: prefixes.shape[1]]
+    yield _found(ids[crowded], region=region.view(np.int64))
 
 
 def _edges(keys: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    edge = pa.array([key.tobytes() for key in keys], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1]), edge], names=["a", "b", "edge"])
+    return _found(*ends, edge=pa.array([key.tobytes() for key in keys], pa.binary()))
+
+
+def _found(a: np.ndarray, b=None, region=None, edge=None) -> pa.RecordBatch:
+    columns = [pa.nulls(len(a), kind) if x is None else pa.array(x, kind) for x, kind in ((b, pa.int64()), (region, pa.int64()), (edge, pa.binary()))]
+    return pa.RecordBatch.from_arrays([pa.array(a), *columns], names=["a", "b", "region", "edge"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -164,9 +175,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     Equal sets are one entry of the forest, so copies cost nothing there.  For
     each entry the likeliest neighbour is confirmed on the full sets first;
     then all further neighbours that would join separate groups.  In a crowd,
-    the few texts that an entry is linked with need not stand next to it, so
-    entries of different groups that share some of their rarest shingles are
-    compared last.  That search leaves out no link.
+    the few texts that an entry is linked with need not stand next to it.  So
+    where a region of the forest holds more entries than have all met, and not
+    all of one group, those that share some of their rarest shingles are
+    compared last.  That search leaves out no link between them.
     """
     signed = stored(signatures(docs, words_each), "signatures")
     usable = signed.filter("n_shingles > 0 and doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -185,7 +197,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
             .filter(F.col("alike") >= similarity - MARGIN)
         )
 
-    near = stored(likely(forest_neighbours(side.withColumn("group", F.col("doc_id")), REACH, LEAST_DEPTH)), "likely_pairs")
+    neighbours, crowds = forest_neighbours(side.withColumn("group", F.col("doc_id")), REACH, LEAST_DEPTH)
+    near = stored(likely(neighbours), "likely_pairs")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
     sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")
 
@@ -202,7 +215,11 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     groups = connected_components(groups.toDF("a", "b").union(_confirm(rest, sets, similarity)))
 
     members = classes.join(groups.toDF("entry", "group"), "entry", "left").select(F.col("entry").alias("id"), F.coalesce("group", "entry").alias("group"))
-    between = pairs_between_groups(docs, members, lambda texts: shingle_sets(texts, words_each), round(similarity * 100))
+    placed = crowds.join(members, "id")
+    mixed = placed.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
+    members = stored(placed.join(mixed, "region").select("id", "group").distinct(), "crowded")
+    texts = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    between = pairs_between_groups(stored(texts, "crowded_texts"), members, lambda texts: shingle_sets(texts, words_each), round(similarity * 100))
     between = stored(between, "pairs_between_groups")
     ids = between.select(F.col("a").alias("doc_id")).union(between.select("b")).distinct()
     sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")

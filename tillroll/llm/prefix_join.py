@@ -89,7 +89,14 @@ def _frequent(docs: DataFrame, cut: Cut) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(cut(block.column("text"))[0].view(np.int64))], names=["value"])
 
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    counts = sample.mapInArrow(values, "value long").groupBy("value").count().filter("count > 1")
-    top = counts.orderBy(F.desc("count"), "value").limit(RANKED).toArrow().sort_by("value")
+    counts = stored(sample.mapInArrow(values, "value long").groupBy("value").count().filter("count > 1"), "value_counts")
+    # How many values have each frequency tells from which one on they are few enough.
+    least, total = 2, 0
+    for count, n in counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
+        total += n
+        if total > RANKED:
+            least = count + 1
+            break
+    top = counts.filter(F.col("count") >= least).toArrow().sort_by("value")
     found, n = (top.column(c).to_numpy() for c in ("value", "count"))
     return found.astype(np.uint64), np.minimum(np.log2(n), 15).astype(np.uint64)
