@@ -262,6 +262,23 @@ def test_pieces_decode_to_the_text(spark, docs, nothing):
     assert piece_lattice.encode(nothing, model).count() == 0
 
 
+def test_whole_pipeline(spark, sf0001, tmp_path):
+    """Random letters, a copy and a benchmark passage are taken out of given documents; the other texts come back from their pieces."""
+    given = spark.read.parquet(f"{sf0001}/documents.parquet").filter("doc_id < 60 and length(text) > 300").limit(30)
+    rng = random.Random(3)
+    first = given.orderBy("doc_id").first()
+    noise = " ".join("".join(rng.choices("qxzjvwk0123456789", k=6)) for _ in range(80))
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").filter("size(split(text, ' ')) > 12").first()["text"]
+    extra = [(901, noise), (902, first["text"]), (903, f"{sentence(rng, 5)} {item}")]
+    rows = [first.asDict() | {"doc_id": k, "text": text, "lang": None} for k, text in extra]
+    given.union(spark.createDataFrame(rows, given.schema)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{sf0001}/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert 901 not in out and 903 not in out and len(out) > 10
+    assert 902 not in out or len(out[902]["text"]) < len(first["text"]) / 2  # what is left of a copy without its repeated lines
+    assert all(r["exact"] and len(r["pieces"]) for r in out.values())
+
+
 def test_encoding_stage_checks_the_texts(spark, docs, texts):
     out = corpus_pipeline.encode_pieces(spark, docs, "")
     assert out.columns[: len(docs.columns)] == docs.columns
@@ -292,6 +309,9 @@ def test_languages(spark, nothing):
     assert all(found[k]["lang_pred"] == lang for k, _, lang, _ in rows)
     assert {found[k]["lang_pred"] for k in (90, 91, 92)} == {"und"}
     assert language_id.keep_identified(table, table).count() == 60
+    noise = spark.createDataFrame([(200 + k, text("qrstuvwxyz"), "aa", 1) for k in range(20)], DOCS)
+    kept = language_id.keep_identified(table.union(noise), table)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(60))
     assert {r["lang_pred"] for r in language_id.identify(table, nothing).collect()} == {"und"}
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.textblocks import Tally, counted, flat_bytes, mix, text_blocks
+from tillroll.llm.textblocks import Tally, counted, flat_bytes, mix, stored, text_blocks
 
 UNKNOWN = "und"
 #: n-grams of one to this many letters; a space stands for the edge of a word.
@@ -178,8 +178,13 @@ def _identified(docs: DataFrame, training: DataFrame, size: int) -> DataFrame:
 def keep_identified(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no recognisable language; rows without an id stay.
 
-    If ``training`` names no language, nothing can be recognised, and all texts
-    with a letter stay.
+    A text is recognised if its score reaches half of what is usual (the
+    median) among the texts of ``docs`` that are named the same language.  Texts
+    without a letter never are.  If ``training`` names no language, nothing can
+    be recognised, and all texts with a letter stay.
     """
-    unknown = _identified(docs, training, PROFILE).filter((F.col("lang_pred") == UNKNOWN) & (F.col("n_letters") == 0)).select("doc_id")
+    found = stored(_identified(docs, training, PROFILE), "languages")
+    # One row per learned language.
+    usual = found.filter("n_letters > 0").groupBy("lang_pred").agg(F.percentile_approx("score", 0.5).alias("usual"))
+    unknown = found.join(F.broadcast(usual), "lang_pred", "left").filter("n_letters = 0 or score < usual / 2").select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti")

@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     neighbours, crowds = forest_neighbours(side.withColumn("group", F.col("doc_id")), REACH, LEAST_DEPTH)
     near = stored(likely(neighbours), "likely_pairs")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")
+    sets = stored(_sets(_of(docs, ids), words_each), "shingle_sets")
 
     ends = near.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("id"))
     best = ends.groupBy("id").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
@@ -218,11 +218,11 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     placed = crowds.join(members, "id")
     mixed = placed.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("region")
     members = stored(placed.join(mixed, "region").select("id", "group").distinct(), "crowded")
-    texts = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    texts = _of(docs, members.select(F.col("id").alias("doc_id")))
     between = pairs_between_groups(stored(texts, "crowded_texts"), members, lambda texts: shingle_sets(texts, words_each), round(similarity * 100))
     between = stored(between, "pairs_between_groups")
     ids = between.select(F.col("a").alias("doc_id")).union(between.select("b")).distinct()
-    sets = stored(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), words_each), "shingle_sets")
+    sets = stored(_sets(_of(docs, ids), words_each), "shingle_sets")
     groups = connected_components(groups.toDF("a", "b").union(_confirm(between, sets, similarity)))
 
     entry_groups = classes.join(groups.toDF("entry", "component"), "entry", "left").select(
@@ -236,6 +236,11 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
     )
 
 
+def _of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some ids, which grow with the corpus: they are never sent to every task."""
+    return docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def _sets(docs: DataFrame, words_each: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
