@@ -7,6 +7,7 @@ from tillroll.operators import (
     baskets_sql,
     charts_sql,
     cleaning_sql,
+    customers_sql,
     forecast_sql,
     knn_sql,
     returns_sql,
@@ -85,6 +86,8 @@ CASES = {
     "product_association_rules": (jobs.product_association_rules_job, baskets_sql.ASSOCIATION_RULES_SQL),
     "product_sales_summary": (jobs.product_sales_summary_job, baskets_sql.PRODUCT_SALES_SQL),
     "returns_matched_to_sales": (jobs.returns_matched_to_sales_job, baskets_sql.MATCHED_RETURNS_SQL),
+    "sales_subtotals_report": (jobs.sales_subtotals_report_job, sales_sql.SALES_SUBTOTALS_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores_job, customers_sql.RFM_SCORES_SQL),
     "return_rate_by_country": (jobs.return_rate_by_country_job, sales_sql.RETURN_RATE_BY_COUNTRY_SQL),
 }
 
@@ -95,7 +98,7 @@ def test_job_matches_reference_sql(spark, sf0001, name):
     assert_same_rows(job(spark, sf0001).toPandas(), duckdb_result(sql, sf0001))
 
 
-@pytest.mark.parametrize("name", ["clean_transactions", "top_customers", "return_summary", "numeric_summary", "cleaning_audit", "product_sales_summary", "returns_matched_to_sales", "customer_cohort_retention"])
+@pytest.mark.parametrize("name", ["clean_transactions", "top_customers", "return_summary", "numeric_summary", "cleaning_audit", "product_sales_summary", "returns_matched_to_sales", "customer_cohort_retention", "sales_subtotals_report", "customer_rfm_scores"])
 def test_odd_tables(spark, data_root, name):
     """The copy with nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]

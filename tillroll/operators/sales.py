@@ -243,6 +243,29 @@ def monthly_sales_by_country(clean: DataFrame) -> DataFrame:
     )
 
 
+def sales_subtotals(clean: DataFrame) -> DataFrame:
+    """Invoices, customers and revenue by country, month and weekday at every level.
+
+    ``level`` names the columns a row is grouped by, joined by ``+`` (``all``
+    for the grand total); the others are null.  Invoices and customers are
+    counted anew at each level, so nobody counts twice.  Lines are summed per
+    invoice first, which is all that the eight levels then read.
+    """
+    columns = ["country", "month", "day_name"]
+    month = F.trunc("invoice_ts", "month").alias("month")
+    invoices = sales_lines(clean).groupBy("country", month, "day_name", "invoice_no", "customer_id").agg(F.sum("total").alias("total"))
+    named = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    levels = invoices.cube(*columns).agg(
+        named.alias("named"),
+        F.countDistinct("invoice_no").alias("n_invoices"),
+        F.countDistinct("customer_id").alias("n_customers"),
+        F.sum("total").cast(T.DecimalType(32, 3)).alias("revenue"),
+    )
+    level = F.when(F.col("named") == "", "all").otherwise(F.col("named")).alias("level")
+    # Without any lines there is no grand total either.
+    return levels.filter("n_invoices > 0").select(level, *columns, "n_invoices", "n_customers", "revenue")
+
+
 def return_rate_by_country(clean: DataFrame) -> DataFrame:
     """Per country: sales and return lines and amounts, and the returned
     amount as a share of the sales amount (null without sales)."""

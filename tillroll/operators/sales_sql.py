@@ -155,3 +155,14 @@ per AS (
 SELECT *, CASE WHEN sales_amount > 0 THEN -CAST(return_amount AS DOUBLE) / CAST(sales_amount AS DOUBLE) END AS return_share
 FROM per
 """
+
+SALES_SUBTOTALS_SQL = CLEAN_LINES_CTE + """,
+cells AS (SELECT country, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, day_name, invoice_no, customer_id, total FROM sales)
+SELECT CASE WHEN GROUPING(country) + GROUPING(month) + GROUPING(day_name) = 3 THEN 'all' ELSE concat_ws('+',
+           CASE WHEN GROUPING(country) = 0 THEN 'country' END,
+           CASE WHEN GROUPING(month) = 0 THEN 'month' END,
+           CASE WHEN GROUPING(day_name) = 0 THEN 'day_name' END) END AS level,
+       country, month, day_name, COUNT(DISTINCT invoice_no) AS n_invoices, COUNT(DISTINCT customer_id) AS n_customers,
+       CAST(SUM(total) AS DECIMAL(32,3)) AS revenue
+FROM cells GROUP BY CUBE (country, month, day_name) HAVING COUNT(*) > 0
+"""

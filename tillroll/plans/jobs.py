@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, charts, cleaning, clustering, forecast, knn, rank_tests, returns, sales, segment_quality, stats, text
+from tillroll.operators import approx, baskets, charts, cleaning, clustering, customers, forecast, knn, rank_tests, returns, sales, segment_quality, stats, text
 from tillroll.operators.calendar import special_dates_by_calendar
 from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
@@ -200,6 +200,10 @@ def kruskal_wallis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_and_read(spark, report, "kruskal_wallis")
 
 
+def kruskal_pairwise_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_tests.kruskal_pairwise_report(clean_lines(spark, data_dir))
+
+
 def kruskal_events_value_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "events", ["event_type", "value"])
     return stats.kruskal_wallis(events, "event_type", "value")
@@ -385,6 +389,24 @@ def return_rate_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.return_rate_by_country(clean_lines(spark, data_dir))
 
 
+def sales_subtotals_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_subtotals(clean_lines(spark, data_dir))
+
+
+def customer_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_scores(clean_lines(spark, data_dir))
+
+
+def customers_shared_between_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of each day's customers are written once; the answer comes from them alone."""
+    sketches = customers.daily_customer_sketches(clean_lines(spark, data_dir))
+    return customers.customers_shared_between_months(write_and_reread(sketches, new_run_folder(spark, "customer_sketches")))
+
+
+def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.product_demand_forecast(persisted_clean_lines(spark, data_dir))
+
+
 def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.cohort_retention(clean_lines(spark, data_dir))
 
