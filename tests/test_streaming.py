@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tests.frames import assert_same_rows
 from tillroll.operators import returns, sales
+from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans.inputs import RetailInputs, clean_lines, load_inputs
+from tillroll.sources.schemas import RAW_LINE_SCHEMA
+from tillroll.streaming.corrections import current_lines, run_corrections
 from tillroll.streaming.incremental import IncrementalRetailTables, run_stream
 
 
@@ -58,6 +61,25 @@ def test_stream_in_batches_with_a_restart(spark, sf0001, tmp_path):
     assert_same_rows(tables.hourly_sales().toPandas(), hourly.toPandas())
 
 
+def test_corrections_follow_the_batch_and_survive_a_stop(spark, sf0001, tmp_path):
+    staging, source, changes = tmp_path / "staging", tmp_path / "source", str(tmp_path / "changes")
+    staging.mkdir()
+    source.mkdir()
+    inputs = load_inputs(spark, sf0001)
+    written = 0
+    for f in _split_source(sf0001, str(staging), parts=3, seed=5):
+        # Each run goes on from the checkpoint of the one before.
+        os.rename(f, source / os.path.basename(f))
+        run_corrections(spark, str(source), inputs, changes, str(tmp_path / "checkpoint"))
+        table = spark.read.parquet(changes)
+        so_far = clean_transactions(spark.read.parquet(str(source)), inputs.excluded_codes, inputs.country_aliases, inputs.calendar)
+        assert_same_rows(current_lines(table, inputs, RAW_LINE_SCHEMA).toPandas(), so_far.toPandas())
+        total = table.count()
+        assert 0 < total - written <= 2 * pq.read_metadata(source / os.path.basename(f)).num_rows
+        written = total
+    assert table.filter("change < 0").count() > 0
+
+
 def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     inputs = load_inputs(spark, sf0001)
     tables = IncrementalRetailTables(spark, inputs, str(tmp_path / "tables"), ("country_sales",))

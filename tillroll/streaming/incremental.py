@@ -210,6 +210,18 @@ class IncrementalRetailTables:
         return self._latest("top_customers")
 
 
+def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw lines as they arrive under ``source``, a folder or one Parquet file."""
+    reader = spark.readStream.schema(RAW_LINE_SCHEMA)
+    if source.rstrip("/").endswith(".parquet") and not _is_dir(spark, source):
+        # A single file: watch its folder, restricted to that file's name.
+        source, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def run_stream(
     spark: SparkSession,
     source: str,
@@ -222,17 +234,9 @@ def run_stream(
     Progress is kept in ``checkpoint``: running again with the same folder
     picks up only files not yet processed.
     """
-    reader = spark.readStream.schema(RAW_LINE_SCHEMA)
-    if source.rstrip("/").endswith(".parquet") and not _is_dir(spark, source):
-        # A single file: watch its folder, restricted to that file's name.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(tables.process_batch)
+        line_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(tables.process_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.inputs import invoice_lines_path, load_inputs
 from tillroll.session import new_run_folder
+from tillroll.sources.schemas import RAW_LINE_SCHEMA
+from tillroll.streaming.corrections import current_lines, run_corrections
 from tillroll.streaming.incremental import IncrementalRetailTables, run_stream
 
 
@@ -31,6 +33,14 @@ def streaming_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_tables(spark, data_dir, ()).clean_table()
 
 
+def streaming_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines from a stream that keeps the first line of each key as state and passes on corrections."""
+    root = new_run_folder(spark, "corrections")
+    inputs = load_inputs(spark, data_dir)
+    run_corrections(spark, invoice_lines_path(data_dir), inputs, f"{root}/changes", f"{root}/checkpoint", FILES_PER_BATCH)
+    return current_lines(spark.read.parquet(f"{root}/changes"), inputs, RAW_LINE_SCHEMA)
+
+
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_tables(spark, data_dir, ("daily_revenue",)).daily_revenue()
 
