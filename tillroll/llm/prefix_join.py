@@ -4,6 +4,11 @@ All values stand in one order, rare ones first.  Two sets that overlap enough
 then share some of the first values of both, so only sets that meet there are
 candidates, and none that is similar enough is left out.  What many texts have
 in common comes last in that order and seldom brings a pair together.
+
+Where it does, pivots help: how many values a set differs in from a pivot's set
+is known for every document, and two similar sets differ about equally from any
+third one.  So a document that merely resembles a large group of near-copies
+isn't compared with its members one by one.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from tillroll.llm.textblocks import stored, text_blocks
 SHARED = 6
 #: Frequencies come from one document in so many, for so many values at most.  They order the values; any order finds all pairs.
 SAMPLED, RANKED = 8, 1 << 19
+#: Pivots: the first documents of the largest groups.
+PIVOTS = 8
 
 _VALUE_BITS, _ORDER_BITS = np.uint64(48), np.uint64(52)
 
@@ -37,10 +44,13 @@ def pairs_between_groups(docs: DataFrame, members: DataFrame, cut: Cut, percent:
     with all others, so a large group costs no more than its members.
     """
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranked = docs.sparkSession.sparkContext.broadcast(_frequent(docs, cut))
+    largest = members.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("id")).orderBy(F.desc("n"), "id").limit(PIVOTS)
+    chosen = docs.filter(F.col("doc_id").isin([r["id"] for r in largest.collect()])).dropDuplicates(["doc_id"])
+    pivots = [cut(pa.array([r["text"]]))[0] for r in chosen.orderBy("doc_id").collect()]
+    ranked = docs.sparkSession.sparkContext.broadcast((*_frequent(docs, cut), pivots))
 
     def first_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, level = ranked.value
+        frequent, level, pivots = ranked.value
         for block in text_blocks(batches):
             for start in range(0, block.num_rows, 4096):
                 part = block.slice(start, 4096)
@@ -50,17 +60,23 @@ def pairs_between_groups(docs: DataFrame, members: DataFrame, cut: Cut, percent:
                     at = np.searchsorted(frequent, values).clip(max=len(frequent) - 1)
                     order = np.where(frequent[at] == values, level[at], np.uint64(0))
                 owner = np.repeat(np.arange(len(sizes)), sizes)
+                apart = np.zeros((len(sizes), len(pivots)), np.int32)
+                for k, pivot in enumerate(pivots):
+                    at = np.searchsorted(pivot, values).clip(max=len(pivot) - 1)
+                    apart[:, k] = sizes + len(pivot) - 2 * np.bincount(owner[pivot[at] == values], minlength=len(sizes))
                 keys = np.sort((owner.astype(np.uint64) << _ORDER_BITS) | (order << _VALUE_BITS) | values)
                 size, place = sizes[owner], np.arange(len(keys)) - (np.cumsum(sizes) - sizes)[owner]
                 used = 100 * (size - place + SHARED - 1) >= percent * size
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 value = (keys[used] & np.uint64((1 << 52) - 1)).view(np.int64)
+                offsets = pa.array(np.arange(used.sum() + 1) * len(pivots), pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, pa.array(apart[owner[used]].reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(value), pa.array(ids[owner[used]]), pa.array(size[used], pa.int32()), pa.array(place[used], pa.int32())],
-                    names=["value", "id", "size", "place"],
+                    [pa.array(value), pa.array(ids[owner[used]]), pa.array(size[used], pa.int32()), pa.array(place[used], pa.int32()), lists],
+                    names=["value", "id", "size", "place", "apart"],
                 )
 
-    rows = stored(docs.mapInArrow(first_values, "value long, id long, size int, place int"), "first_values")
+    rows = stored(docs.mapInArrow(first_values, "value long, id long, size int, place int, apart array<int>"), "first_values")
     shared = rows.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("value")
     rows = stored(rows.join(shared, "value").join(members, "id"), "shared_values")
     homes = (
@@ -70,6 +86,7 @@ def pairs_between_groups(docs: DataFrame, members: DataFrame, cut: Cut, percent:
     # A pair of two documents away from home meets once, from the smaller id.
     meet = f"""s.value = r.value and s.group <> r.group and (r.group = r.home or s.id < r.id)
         and 100 * least(s.size, r.size) >= {percent} * greatest(s.size, r.size)
+        and {100 + percent} * coalesce(array_max(zip_with(s.apart, r.apart, (x, y) -> abs(x - y))), 0) <= {100 - percent} * (s.size + r.size)
         and {100 + percent} * (least(s.size - s.place, r.size - r.place) + {SHARED - 1}) >= {percent} * (s.size + r.size)"""
     return (
         rows.filter("group <> home").alias("s")
