@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, charts, cleaning, clustering, customers, forecast, knn, rank_tests, returns, sales, segment_quality, stats, text
+from tillroll.operators import approx, baskets, charts, cleaning, clustering, customers, forecast, knn, rank_correlation, rank_tests, returns, sales, segment_quality, spellings, stats, text
 from tillroll.operators.calendar import special_dates_by_calendar
 from tillroll.plans.inputs import clean_lines, invoice_lines_path, load_inputs, persisted_clean_lines
 from tillroll.session import new_run_folder, new_run_id, output_root
@@ -59,6 +59,15 @@ def tag_special_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return special_dates_by_calendar(inputs.raw.select("invoice_ts"), inputs.calendar)
 
 
+def spelling_proposals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and product descriptions that may be misspelt, each with the commoner spelling it resembles."""
+    raw = read_transactions(spark, invoice_lines_path(data_dir))
+    country, description = (
+        spellings.spelling_proposals(raw, c).select(F.lit(c).alias("column"), "*") for c in ("country", "description")
+    )
+    return country.union(description)
+
+
 # --- descriptive report ---------------------------------------------------
 
 
@@ -214,6 +223,11 @@ def line_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_and_read(spark, matrix, "line_correlation")
 
 
+def line_rank_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's rank correlation of quantity, price and total over all sales lines, which outliers don't sway."""
+    return rank_correlation.rank_correlations(cleaning.sales_lines(clean_lines(spark, data_dir)), ("quantity", "unit_price", "total"))
+
+
 def customer_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = clustering.customer_features(clean_lines(spark, data_dir))
     return stats.correlation_matrix(features, clustering.FEATURE_COLUMNS)
