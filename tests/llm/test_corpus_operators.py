@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -285,6 +287,23 @@ def test_encoding_stage_checks_the_texts(spark, docs, texts):
     assert out.filter("exact").count() == len(texts)
 
 
+def test_encoding_holds_little_beside_its_texts():
+    """Megabytes of words that are all different (random letters made up for the test)."""
+    pieces = piece_lattice.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(400)) for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"text": [*texts, None, "", texts[0]]})
+    tracemalloc.start()
+    n_rows, first, last = 0, None, None
+    for part in piece_lattice.with_pieces(iter([batch]), pieces):
+        found = part["pieces"].to_pylist()
+        n_rows, first, last = n_rows + len(found), first or found[0], found[-1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_rows == len(texts) + 3 and first == last
+    assert peak < 100 << 20
+
+
 def test_best_paths_are_the_best_of_all():
     pieces = piece_lattice.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     score = {t: pieces.scores[pieces.text.index(t)] for t in pieces.text if t}

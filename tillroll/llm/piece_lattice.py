@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,10 @@ from tillroll.llm.textblocks import mix, spread, text_blocks
 SPACE = "▁"
 #: Bytes of characters that have no piece stand in the lattice as these private-use characters.
 BYTE = 0xF0000
-#: Texts of a block share the lattices of their words.
-BLOCK = 2 << 20
+#: Bytes of text whose new words are looked up at once.
+BLOCK = 1 << 18
+#: Words and pieces that a task remembers from earlier blocks.
+WORDS_HELD, PIECES_HELD = 1 << 17, 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -142,6 +144,30 @@ def best_paths(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray
     return path[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
 
 
+def with_pieces(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, with the ids of each text's best pieces in ``pieces``."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    path, first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+    for block in text_blocks(batches, size=BLOCK):
+        if len(numbers) > WORDS_HELD or len(path) > PIECES_HELD:
+            numbers.clear()
+            path, first = path[:0], first[:1]
+        known = len(numbers)
+        codes = [[] if text is None else [numbers[w] for w in text.split(" ")] for text in block.column("text").to_pylist()]
+        ends = np.append(0, np.cumsum([len(c) for c in codes]))
+        if len(numbers) > known:
+            more, begins = best_paths([pieces.spell(w) for w in islice(numbers, known, None)], pieces)
+            path, first = np.append(path, more.astype(np.int32)), np.append(first, begins[1:] + len(path))
+        code = np.fromiter(chain.from_iterable(codes), dtype=np.int64, count=ends[-1])
+        at, _ = spread(first[code], first[code + 1]) if len(code) else (code, None)
+        bounds = np.append(0, np.cumsum(np.diff(first)[code]))[ends] if len(code) else ends
+        missing = pa.array(np.append(np.array(block.column("text").is_null()), False))
+        offsets = pa.array(bounds.astype(np.int32), mask=np.array(missing))
+        found = pa.ListArray.from_arrays(offsets, pa.array(path[at], pa.int32()))
+        yield pa.RecordBatch.from_arrays([*block.columns, found], names=[*block.schema.names, "pieces"])
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ``pieces``: the ids of the best-scoring pieces of each whole text.
 
@@ -152,27 +178,15 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     ties go to the larger id.  Null texts have null pieces, empty ones a single
     space.  A column of ``docs`` named ``pieces`` is replaced; all others stay.
 
-    The words of a block of texts are looked up once.  Blocks never leave
-    their task, so nothing is shuffled, however common a word is.
+    A task works on small blocks of texts and remembers a bounded number of
+    words, so a common word is looked up once and memory doesn't grow with the
+    texts.  Blocks never leave their task, so nothing is shuffled.
     """
     docs = docs.drop("pieces")
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_path))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
-        for block in text_blocks(batches, size=BLOCK):
-            numbers: defaultdict[str, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            codes = [[] if text is None else [numbers[w] for w in text.split(" ")] for text in block.column("text").to_pylist()]
-            ends = np.append(0, np.cumsum([len(c) for c in codes]))
-            path, first = best_paths([pieces.spell(w) for w in numbers], pieces) if numbers else (np.zeros(0, int), np.zeros(1, int))
-            code = np.fromiter(chain.from_iterable(codes), dtype=np.int64, count=ends[-1])
-            at, _ = spread(first[code], first[code + 1]) if len(code) else (code, None)
-            bounds = np.append(0, np.cumsum(np.diff(first)[code]))[ends] if len(code) else ends
-            missing = pa.array(np.append(np.array(block.column("text").is_null()), False))
-            offsets = pa.array(bounds.astype(np.int32), mask=np.array(missing))
-            found = pa.ListArray.from_arrays(offsets, pa.array(path[at], pa.int32()))
-            yield pa.RecordBatch.from_arrays([*block.columns, found], names=[*block.schema.names, "pieces"])
+        return with_pieces(batches, shared.value)
 
     return docs.mapInArrow(split, T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))]))
 
@@ -184,7 +198,7 @@ def decode(encoded: DataFrame, model_path: str, into: str = "text") -> DataFrame
     @F.pandas_udf(T.StringType())
     def join(pieces: pd.Series) -> pd.Series:
         text = shared.value
-        return pd.Series([None if x is None else plain_text("".join([text[k] for k in x])) for x in pieces], dtype=object)
+        return pd.Series([None if x is None else plain_text("".join([text[k] for k in x.tolist()])) for x in pieces], dtype=object)
 
     return encoded.withColumn(into, join("pieces"))
 
