@@ -2,8 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from tillroll.operators import spellings
 from tillroll.operators.spellings import spelling_proposals
 
 
@@ -44,3 +49,14 @@ def test_proposals_are_those_of_all_pairs(spark):
     found = {r["spelling"]: (r["n_rows"], r["proposed"], r["proposed_rows"]) for r in spelling_proposals(df, "name").collect()}
     assert found == expected and found["Chirstmas Tree"][1] == "Christmas Tree" and "SET OF 4 CANDLES" not in found
     assert spelling_proposals(df.limit(0), "name").count() == 0
+
+
+def test_long_texts_take_little_memory():
+    """Thousands of long texts (random letters made up for the test) in one batch."""
+    letters = np.random.default_rng(1).integers(65, 91, (3000, 2000), dtype=np.uint8)
+    batch = pa.RecordBatch.from_pydict({"place": range(3000), "digits": [0] * 3000, "plain": [row.tobytes().decode() for row in letters]})
+    tracemalloc.start()
+    n_forms = sum(part.num_rows for part in spellings.shortened(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 3000 * 1900 < n_forms <= 3000 * 2001 and peak < 16 << 20
