@@ -287,6 +287,18 @@ def test_encoding_stage_checks_the_texts(spark, docs, texts):
     assert out.filter("exact").count() == len(texts)
 
 
+def test_languages_take_little_memory():
+    """Two megabytes of made-up text in one batch."""
+    rng = random.Random(6)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(800), "text": [sentence(rng, 500) for _ in range(800)]})
+    known = language_id.Profiles([{"lang": "en", "gram": 5, "place": 0}], 300)
+    tracemalloc.start()
+    n_rows = sum(part.num_rows for part in language_id.with_languages(iter([batch]), known))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_rows == 800 and peak < 30 << 20
+
+
 def test_encoding_holds_little_beside_its_texts():
     """Megabytes of words that are all different (random letters made up for the test)."""
     pieces = piece_lattice.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

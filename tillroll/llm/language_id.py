@@ -16,6 +16,8 @@ UNKNOWN = "und"
 LONGEST = 3
 #: Entries of a profile, of a language as of a document.
 PROFILE = 300
+#: Bytes of text whose n-grams a task holds at once; they take a hundred times as much memory.
+BLOCK = 1 << 18
 
 _GRAM_BITS = np.uint64(29)
 
@@ -81,7 +83,7 @@ def profiles(training: DataFrame, size: int = PROFILE) -> DataFrame:
             gram = (keys & np.uint64((1 << 29) - 1)).astype(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(gram), pa.array(counts)], names=["lang", "gram", "n"])
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=BLOCK):
             lang = np.array([names.setdefault(x, len(names)) for x in block.column("lang").to_pylist()], dtype=np.uint64)
             grams, owner, _ = letter_grams(block.column("text"))
             tally.add((lang[owner] << _GRAM_BITS) | grams)
@@ -137,6 +139,23 @@ class Profiles:
         return out, n_letters
 
 
+def with_languages(batches: Iterator[pa.RecordBatch], known: Profiles) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``lang_pred``, ``score`` and ``n_letters`` of each text."""
+    names = np.array([*known.langs, UNKNOWN], dtype=object)
+    for block in text_blocks(batches, size=BLOCK):
+        if known.langs:
+            apart, letters = known.distances(block.column("text"))
+            best = np.where(letters > 0, apart.argmin(axis=1), len(known.langs))
+            score = np.where(letters > 0, 1 - apart.min(axis=1), 0.0)
+        else:
+            letters = letter_grams(block.column("text"))[2]
+            best, score = np.zeros(block.num_rows, int), np.zeros(block.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(letters, pa.int64())],
+            names=["doc_id", "lang_pred", "score", "n_letters"],
+        )
+
+
 def identify(docs: DataFrame, training: DataFrame, size: int = PROFILE) -> DataFrame:
     """The language of each text of ``docs``: ``doc_id``, ``lang_pred`` and ``score``.
 
@@ -156,20 +175,7 @@ def _identified(docs: DataFrame, training: DataFrame, size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Profiles(profiles(training, size).collect(), size))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array([*known.langs, UNKNOWN], dtype=object)
-        for block in text_blocks(batches):
-            if known.langs:
-                apart, letters = known.distances(block.column("text"))
-                best = np.where(letters > 0, apart.argmin(axis=1), len(known.langs))
-                score = np.where(letters > 0, 1 - apart.min(axis=1), 0.0)
-            else:
-                letters = letter_grams(block.column("text"))[2]
-                best, score = np.zeros(block.num_rows, int), np.zeros(block.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(letters, pa.int64())],
-                names=["doc_id", "lang_pred", "score", "n_letters"],
-            )
+        return with_languages(batches, shared.value)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, n_letters long"
     return docs.select("doc_id", "text").mapInArrow(predict, schema)
