@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -117,6 +118,19 @@ def test_near_duplicates_in_a_crowd(spark):
     assert found == {k: k - k % 2 if k < 60 else k for k in range(1500)}
 
 
+def test_signatures_are_compared_in_one_python_step(docs, monkeypatch):
+    plans, stored = {}, lsh_forest.stored
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(lsh_forest, "stored", recorded)
+    lsh_forest.near_duplicates(docs)
+    # The other step finds neighbours across partitions of the sorted trees.
+    assert len(re.findall("MapInArrow|ArrowEvalPython", plans["likely_pairs"])) == 2
+
+
 def test_repeated_passages_are_all_found(docs, texts, nothing):
     seen = {}
     for k, t in enumerate(texts):

@@ -13,11 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.prefix_join import pairs_between_groups
@@ -155,11 +153,28 @@ def _found(a: np.ndarray, b=None, region=None, edge=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), *columns], names=["a", "b", "region", "edge"])
 
 
-@F.pandas_udf(T.DoubleType())
-def _alike(first: pd.Series, second: pd.Series) -> pd.Series:
-    """The share of equal values in two signatures."""
-    a, b = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, SIGNATURE) for x in (first, second))
-    return pd.Series((a == b).mean(axis=1))
+def likely_pairs(pairs: DataFrame, side: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` that may be ``similarity`` alike, with ``alike``, the share of equal values in their signatures.
+
+    ``side`` has doc_id, n_shingles and signature.  One Python step compares and
+    filters: a filter on a UDF's result would run the UDF twice, in twice as
+    many Python workers.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, SIGNATURE) for c in ("s_a", "s_b"))
+            alike = (first == second).mean(axis=1)
+            near = pa.array(alike >= similarity - MARGIN)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike)], names=["a", "b", "alike"]).filter(near)
+
+    return (
+        pairs.join(side.toDF("a", "n_a", "s_a"), "a")
+        .join(side.toDF("b", "n_b", "s_b"), "b")
+        .filter(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
+        .select("a", "b", "s_a", "s_b")
+        .mapInArrow(compare, "a long, b long, alike double")
+    )
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -188,17 +203,8 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, similarity: float = 0.
 
     side = entries.select("doc_id", "n_shingles", "signature")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(side.toDF("a", "n_a", "s_a"), "a")
-            .join(side.toDF("b", "n_b", "s_b"), "b")
-            .filter(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
-            .select("a", "b", _alike("s_a", "s_b").alias("alike"))
-            .filter(F.col("alike") >= similarity - MARGIN)
-        )
-
     neighbours, crowds = forest_neighbours(side.withColumn("group", F.col("doc_id")), REACH, LEAST_DEPTH)
-    near = stored(likely(neighbours), "likely_pairs")
+    near = stored(likely_pairs(neighbours, side, similarity), "likely_pairs")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
     sets = stored(_sets(_of(docs, ids), words_each), "shingle_sets")
 
