@@ -95,3 +95,22 @@ def test_csv_keeps_every_text(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(2, "id")
     back = sinks.write_and_reread(df, str(tmp_path / "texts"), fmt="csv")
     assert {r["id"]: r["text"] for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_csv_files_hold_no_more_rows_when_a_task_writes_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS_PER_FILE", 100, raising=False)
+    back = sinks.write_and_reread(spark.range(1000).coalesce(1), str(tmp_path / "ids"), fmt="csv")
+    per_file = back.groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in per_file) == 1000 and max(r["count"] for r in per_file) == 100
+
+
+def test_csv_lines_are_numbered_without_dealing_them_by_file(spark, tmp_path):
+    """Made-up export of one line."""
+    (tmp_path / "lines.csv").write_text("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n1,A,x,1,3/27/2011 1:15,1.0,1,France\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = readers.read_transactions(spark, str(tmp_path), fmt="csv")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
