@@ -80,6 +80,34 @@ def test_corrections_follow_the_batch_and_survive_a_stop(spark, sf0001, tmp_path
     assert table.filter("change < 0").count() > 0
 
 
+def test_corrections_need_no_state_entry_per_invoice_and_survive_a_lost_commit(spark, tmp_path):
+    """Made-up lines: later batches replace a line, repeat one, bring an earlier week, and lack an invoice number or a time."""
+    inputs = RetailInputs(None, fixtures.excluded_codes(spark), fixtures.country_aliases(spark), fixtures.calendar(spark))
+    source, changes, checkpoint = str(tmp_path / "source"), str(tmp_path / "changes"), tmp_path / "checkpoint"
+    no_time = "1900-01-01 00:00"
+    batches = [
+        [(10, "1", "A", "x", 5, "2011-03-01 10:00", "1.00", 1, "France"), (11, None, "A", "x", 5, "2011-03-01 10:00", "1.00", 2, "Spain")],
+        [(1, "1", "A", "x", 5, "2011-03-01 10:00", "2.00", 1, "France"), (11, None, "A", "x", 5, "2011-03-01 10:00", "1.00", 2, "Spain")],
+        [(12, "1", "A", "x", 5, "2011-03-01 10:00", "3.00", 1, "France"), (3, None, "A", "x", 5, "2011-03-01 10:00", "4.00", 2, "Spain")],
+        [(13, "3", "A", "x", 5, "2010-12-30 10:00", "5.00", 3, "Spain"), (14, "4", "A", "x", 5, no_time, "6.00", 4, "Spain")],
+        [(4, "4", "A", "x", 5, no_time, "7.00", 4, "Spain")],
+    ]
+    made = [{(10, 1), (11, 1)}, {(1, 1), (10, -1)}, {(3, 1), (11, -1)}, {(13, 1), (14, 1)}, {(4, 1), (14, -1)}]
+    for n, batch in enumerate(batches):
+        arrived = fixtures.raw_lines(spark, batch).withColumn("invoice_ts", F.expr("if(year(invoice_ts) = 1900, null, invoice_ts)"))
+        arrived.coalesce(1).write.mode("append").parquet(source)
+        run_corrections(spark, source, inputs, changes, str(checkpoint))
+        # The stop came after the changes were added and before the stream noted the batch as done.
+        for note in (f"{n}", f".{n}.crc"):
+            (checkpoint / "commits" / note).unlink(missing_ok=True)
+        run_corrections(spark, source, inputs, changes, str(checkpoint))
+        table = spark.read.parquet(changes)
+        assert sorted((r["row_id"], r["change"]) for r in table.filter(F.col("batch") == n).collect()) == sorted(made[n])
+    assert table.count() == 10
+    assert {r["row_id"] for r in current_lines(table, inputs, RAW_LINE_SCHEMA).collect()} == {1, 3, 4, 13}
+    assert not (checkpoint / "state").exists()
+
+
 def test_replaying_a_batch_changes_nothing(spark, sf0001, tmp_path):
     inputs = load_inputs(spark, sf0001)
     tables = IncrementalRetailTables(spark, inputs, str(tmp_path / "tables"), ("country_sales",))

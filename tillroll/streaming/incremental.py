@@ -51,10 +51,14 @@ DATE_COLUMN = "invoice_date"
 OUTPUTS = ("daily_revenue", "hourly_sales", "country_sales", "return_groups", "top_customers")
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
@@ -167,12 +171,8 @@ class IncrementalRetailTables:
     def _latest(self, name: str) -> DataFrame:
         return self._read(self._published(), name)
 
-    def _file_system(self, path: str):
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
     def _names(self, folder: str) -> list[str]:
-        fs, path = self._file_system(folder)
+        fs, path = file_system(self.spark, folder)
         return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
     def _published(self) -> dict:
@@ -185,11 +185,11 @@ class IncrementalRetailTables:
     def _publish(self, tables: dict) -> None:
         folder = f"{self.root}/published"
         number = sum(n.endswith(".json") for n in self._names(folder))
-        fs, draft = self._file_system(f"{folder}/draft-{uuid.uuid4().hex}")
+        fs, draft = file_system(self.spark, f"{folder}/draft-{uuid.uuid4().hex}")
         out = fs.create(draft)
         out.write(bytearray(json.dumps(tables).encode()))
         out.close()
-        if not fs.rename(draft, self._file_system(f"{folder}/{number:012d}.json")[1]):
+        if not fs.rename(draft, file_system(self.spark, f"{folder}/{number:012d}.json")[1]):
             raise OSError(f"could not publish list {number} in {folder}")
 
     # Result tables, in the column layout of their batch counterparts.

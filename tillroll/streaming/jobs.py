@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.inputs import invoice_lines_path, load_inputs
 from tillroll.session import new_run_folder
 from tillroll.sources.schemas import RAW_LINE_SCHEMA
-from tillroll.streaming.corrections import current_lines, run_corrections
+from tillroll.streaming.corrections import current_lines, read_changes, run_corrections
 from tillroll.streaming.incremental import IncrementalRetailTables, run_stream
 
 
@@ -38,7 +38,7 @@ def streaming_corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "corrections")
     inputs = load_inputs(spark, data_dir)
     run_corrections(spark, invoice_lines_path(data_dir), inputs, f"{root}/changes", f"{root}/checkpoint", FILES_PER_BATCH)
-    return current_lines(spark.read.parquet(f"{root}/changes"), inputs, RAW_LINE_SCHEMA)
+    return current_lines(read_changes(spark, f"{root}/changes"), inputs, RAW_LINE_SCHEMA)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
